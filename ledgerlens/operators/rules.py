@@ -20,7 +20,11 @@ from ledgerlens.schemas import (
 )
 
 VENDOR = "canonical_vendor_id"
-NO_INVOICE = F.lit(None).cast("string")
+
+
+def _no_invoice():
+    """Vendor-level alerts carry no invoice id."""
+    return F.lit(None).cast("string")
 
 
 def dormant_vendor_alerts(current: DataFrame, days: int = 90) -> DataFrame:
@@ -123,7 +127,7 @@ def spend_spike_alerts(current: DataFrame, baseline: str = "trailing", days: int
         ).alias("alert_text"),
         F.lit(SPEND_SPIKE).alias("alert_type"),
         F.lit("vendor").alias("alert_location"),
-        NO_INVOICE.alias("invoice_id"),
+        _no_invoice().alias("invoice_id"),
         VENDOR,
         "invoice_year",
         "invoice_month",
@@ -159,7 +163,7 @@ def missing_monthly_invoice_alerts(current: DataFrame) -> DataFrame:
         ).alias("alert_text"),
         F.lit(MISSING_MONTHLY).alias("alert_type"),
         F.lit("vendor").alias("alert_location"),
-        NO_INVOICE.alias("invoice_id"),
+        _no_invoice().alias("invoice_id"),
         VENDOR,
         "usual_day",
         "missed_month",
@@ -178,6 +182,6 @@ def missing_quarterly_invoice_alerts(current: DataFrame) -> DataFrame:
         ).alias("alert_text"),
         F.lit(MISSING_QUARTERLY).alias("alert_type"),
         F.lit("vendor").alias("alert_location"),
-        NO_INVOICE.alias("invoice_id"),
+        _no_invoice().alias("invoice_id"),
         VENDOR,
     )

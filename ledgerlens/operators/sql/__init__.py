@@ -5,7 +5,8 @@ their own names (``invoices``, ``line_items``, ``invoice_csv_lines``,
 ``line_item_csv_lines``). The rule definitions shared by many queries live
 once in ``_rules.sql`` and are spliced in where a file says ``$rules``
 (or ``$rules_as_of``, ``$rules_t1``, ``$rules_t2`` for the feed as it stood
-at a past moment). The SQL is written the straightforward way (for example
+at a past moment); CSV parsing lives in ``_invoice_csv.sql`` and
+``_line_item_csv.sql`` (``$invoice_csv``, ``$line_item_csv``). The SQL is written the straightforward way (for example
 a ``lag`` over every invoice of a vendor) so that it checks the Spark plans,
 which compute the same results by skew-safe routes.
 """
@@ -21,6 +22,11 @@ def _rules(prefix: str, invoices: str, line_items: str) -> str:
     return Template(text).substitute(p=prefix, invoices=invoices, line_items=line_items)
 
 
+def _csv(kind: str, prefix: str, lines: str) -> str:
+    text = (_DIR / f"_{kind}_csv.sql").read_text()
+    return Template(text).substitute(p=prefix, lines=lines)
+
+
 def _received_by(table: str, moment: str) -> str:
     return f"(SELECT * FROM {table} WHERE received_at <= CAST('{moment}+00' AS TIMESTAMPTZ))"
 
@@ -34,7 +40,12 @@ def reference_sql(name: str, **params: str) -> str:
     """The reference SQL of ``name`` with its parameters filled in."""
     text = (_DIR / f"{name}.sql").read_text()
     values = dict(params)
-    fragments = {"rules": _rules("", "invoices", "line_items")}
+    fragments = {
+        "rules": _rules("", "invoices", "line_items"),
+        "invoice_csv": _csv("invoice", "", "invoice_csv_lines"),
+        "line_item_csv": _csv("line_item", "", "line_item_csv_lines"),
+        "line_item_csv_li": _csv("line_item", "li_", "line_item_csv_lines"),
+    }
     if "as_of" in values:
         fragments["rules_as_of"] = _rules(
             "", _received_by("invoices", values["as_of"]), _received_by("line_items", values["as_of"])

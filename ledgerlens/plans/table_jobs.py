@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import approx, cadence, coverage, feed, reports, rules, spend
 from ledgerlens.operators.versions import current_invoices as _current_invoices
 from ledgerlens.operators.versions import current_line_items as _current_line_items
-from ledgerlens.sources.tables import read_invoices, read_line_items
+from ledgerlens.plans import ingest
+from ledgerlens.sources import csv_drops
+from ledgerlens.sources.tables import (
+    read_invoice_csv_lines,
+    read_invoices,
+    read_line_item_csv_lines,
+    read_line_items,
+)
 
 # Default parameters of the parameterised reports.
 DEFAULT_RANGE = ("2024-01-01", "2024-06-30")
@@ -204,3 +211,33 @@ def approx_invoice_amount_quantiles(spark: SparkSession, root: str) -> DataFrame
 
 def approx_arrival_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_arrival_lag_quantiles(read_invoices(spark, root))
+
+
+def invoice_csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    return csv_drops.scan_invoice_lines(read_invoice_csv_lines(spark, root))
+
+
+def line_item_csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    return csv_drops.scan_line_item_lines(read_line_item_csv_lines(spark, root))
+
+
+def invoice_csv_validation(spark: SparkSession, root: str) -> DataFrame:
+    return csv_drops.validate_invoice_lines(read_invoice_csv_lines(spark, root))
+
+
+def line_item_csv_validation(spark: SparkSession, root: str) -> DataFrame:
+    return csv_drops.validate_line_item_lines(read_line_item_csv_lines(spark, root))
+
+
+def csv_drop_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return csv_drops.csv_drop_quality_report(
+        read_invoice_csv_lines(spark, root), read_line_item_csv_lines(spark, root)
+    )
+
+
+def invoice_ingest_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.invoice_ingest_upsert(read_invoices(spark, root), read_invoice_csv_lines(spark, root))
+
+
+def line_item_ingest_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.line_item_ingest_upsert(read_line_items(spark, root), read_line_item_csv_lines(spark, root))

@@ -45,6 +45,8 @@ def reference_sql(name: str, **params: str) -> str:
         "invoice_csv": _csv("invoice", "", "invoice_csv_lines"),
         "line_item_csv": _csv("line_item", "", "line_item_csv_lines"),
         "line_item_csv_li": _csv("line_item", "li_", "line_item_csv_lines"),
+        "rules_merged": _rules("m_", "merged_invoices", "merged_line_items"),
+        "rules_csv": _rules("c_", "csv_invoices", "li_scan"),
     }
     if "as_of" in values:
         fragments["rules_as_of"] = _rules(

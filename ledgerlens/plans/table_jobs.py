@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.operators import approx, cadence, coverage, feed, reports, rules, spend
 from ledgerlens.operators.versions import current_invoices as _current_invoices
 from ledgerlens.operators.versions import current_line_items as _current_line_items
-from ledgerlens.plans import ingest
+from ledgerlens.plans import alert_table, csv_job, ingest
+from ledgerlens.session import run_folder
 from ledgerlens.sources import csv_drops
 from ledgerlens.sources.tables import (
     read_invoice_csv_lines,
     read_invoices,
     read_line_item_csv_lines,
     read_line_items,
+    table_path,
 )
 
 # Default parameters of the parameterised reports.
@@ -241,3 +243,34 @@ def invoice_ingest_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def line_item_ingest_upsert(spark: SparkSession, root: str) -> DataFrame:
     return ingest.line_item_ingest_upsert(read_line_items(spark, root), read_line_item_csv_lines(spark, root))
+
+
+def alert_table_write(spark: SparkSession, root: str) -> DataFrame:
+    """Write the feed as a partitioned table in a fresh folder and read it back."""
+    table = f"{run_folder(spark, 'alert_table_write')}/alerts"
+    alert_table.write_alert_table(_feed(spark, root), table)
+    return alert_table.read_alert_table(spark, table)
+
+
+def alert_feed_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Store the feed, merge the CSV drops, refresh the stored table and read it back."""
+    folder = run_folder(spark, "alert_feed_incremental_refresh")
+    table = f"{folder}/alerts"
+    invoices, lines = read_invoices(spark, root), read_line_items(spark, root)
+    alert_table.write_alert_table(feed.alert_feed(invoices, lines), table)
+    ingest.merge_invoice_drop(
+        invoices, read_invoice_csv_lines(spark, root), f"{folder}/invoices", f"{folder}/quarantine/invoices"
+    )
+    ingest.merge_line_item_drop(
+        lines, read_line_item_csv_lines(spark, root), f"{folder}/line_items", f"{folder}/quarantine/line_items"
+    )
+    merged = feed.alert_feed(spark.read.parquet(f"{folder}/invoices"), spark.read.parquet(f"{folder}/line_items"))
+    alert_table.refresh_alert_table(spark, table, merged)
+    return alert_table.read_alert_table(spark, table).drop("alert_month")
+
+
+def alert_feed_csv_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the CSV batch job over the stored drops into a fresh folder and read its output."""
+    output = f"{run_folder(spark, 'alert_feed_csv_job')}/feed"
+    csv_job.run(spark, table_path(root, "invoice_csv_lines"), table_path(root, "line_item_csv_lines"), output)
+    return csv_job.read_feed_csv(spark, output)

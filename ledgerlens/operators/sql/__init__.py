@@ -38,7 +38,11 @@ def available() -> list[str]:
 
 def reference_sql(name: str, **params: str) -> str:
     """The reference SQL of ``name`` with its parameters filled in."""
-    text = (_DIR / f"{name}.sql").read_text()
+    return expand((_DIR / f"{name}.sql").read_text(), **params)
+
+
+def expand(text: str, **params: str) -> str:
+    """Fill the shared fragments and the parameters into SQL ``text``."""
     values = dict(params)
     fragments = {
         "rules": _rules("", "invoices", "line_items"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.alerts import alert_id
 from ledgerlens.operators import rules
-from ledgerlens.operators.versions import current_invoices, received_by
+from ledgerlens.operators.versions import RULE_COLUMNS, current_invoices, received_by
 from ledgerlens.schemas import ALERT_BODY_COLUMNS, ALERT_COLUMNS
 
 
@@ -44,7 +44,7 @@ def alert_feed(invoices: DataFrame, line_items: DataFrame, include_quarterly: bo
     invoice is taken first. ``include_quarterly`` adds missing quarterly
     invoice alerts.
     """
-    return feed_from_current(current_invoices(invoices), line_items, include_quarterly)
+    return feed_from_current(current_invoices(invoices, columns=RULE_COLUMNS), line_items, include_quarterly)
 
 
 def alert_feed_date_range(feed: DataFrame, start_date, end_date) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import approx, cadence, coverage, feed, reports, rules, spend
 from ledgerlens.operators.versions import current_invoices as _current_invoices
+from ledgerlens.operators.versions import RULE_COLUMNS
 from ledgerlens.operators.versions import current_line_items as _current_line_items
 from ledgerlens.plans import alert_table, csv_job, ingest
 from ledgerlens.session import run_folder
@@ -30,7 +31,8 @@ DEFAULT_GAPS_AS_OF = "2025-06-30"
 
 
 def _current(spark: SparkSession, root: str) -> DataFrame:
-    return _current_invoices(read_invoices(spark, root))
+    """Current invoices with the columns the rules read."""
+    return _current_invoices(read_invoices(spark, root), columns=RULE_COLUMNS)
 
 
 def _feed(spark: SparkSession, root: str, include_quarterly: bool = False) -> DataFrame:
@@ -38,7 +40,7 @@ def _feed(spark: SparkSession, root: str, include_quarterly: bool = False) -> Da
 
 
 def current_invoices(spark: SparkSession, root: str) -> DataFrame:
-    return _current(spark, root)
+    return _current_invoices(read_invoices(spark, root))
 
 
 def current_line_items(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ DataFrame. Nothing runs until the caller acts on the result.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import approx, cadence, coverage, feed, reports, rules, spend
+from ledgerlens.operators import approx, billing_checks, cadence, coverage, feed, reports, rules, spend
 from ledgerlens.operators.versions import current_invoices as _current_invoices
 from ledgerlens.operators.versions import RULE_COLUMNS
 from ledgerlens.operators.versions import current_line_items as _current_line_items
@@ -276,3 +276,12 @@ def alert_feed_csv_job(spark: SparkSession, root: str) -> DataFrame:
     output = f"{run_folder(spark, 'alert_feed_csv_job')}/feed"
     csv_job.run(spark, table_path(root, "invoice_csv_lines"), table_path(root, "line_item_csv_lines"), output)
     return csv_job.read_feed_csv(spark, output)
+
+
+def line_item_total_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    lines = _current_line_items(read_line_items(spark, root))
+    return billing_checks.line_item_total_mismatch(_current(spark, root), lines)
+
+
+def payment_term_changes(spark: SparkSession, root: str) -> DataFrame:
+    return billing_checks.payment_term_changes(_current_invoices(read_invoices(spark, root)))

@@ -90,7 +90,7 @@ def active_quarters(current: DataFrame) -> DataFrame:
     )
 
 
-def _with_runs(periods: DataFrame) -> DataFrame:
+def with_runs(periods: DataFrame) -> DataFrame:
     """Annotate active periods with their run (maximal block of consecutive periods).
 
     Adds ``prev_index``/``next_index`` (neighbouring active periods),
@@ -111,7 +111,7 @@ def _with_runs(periods: DataFrame) -> DataFrame:
 
 
 def _run_ends(periods: DataFrame) -> DataFrame:
-    runs = _with_runs(periods)
+    runs = with_runs(periods)
     nxt = F.col("next_index")
     return runs.where(nxt.isNull() | (nxt - F.col("period_index") != 1))
 
@@ -223,15 +223,27 @@ def vendor_billing_history(current: DataFrame) -> DataFrame:
     )
 
 
+def with_usual_day(months: DataFrame) -> DataFrame:
+    """Add each vendor's usual billing day to its ``active_months`` rows.
+
+    Deterministic ``mode`` (ties to the smallest day) over the vendor
+    window: it shares the hash partitioning on the vendor with the run
+    windows, so no extra aggregation, shuffle or join is needed.
+    """
+    w = Window.partitionBy(VENDOR)
+    return months.withColumn("usual_day", F.mode(F.dayofmonth("last_date"), True).over(w).cast("int"))
+
+
 def missed_billing_periods(current: DataFrame) -> DataFrame:
     """One row per vendor and month it was expected to bill but did not."""
-    months = active_months(current)
-    breaks = monthly_breaks_from_months(months)
-    usual = usual_billing_day(months).select(VENDOR, "usual_day")
-    return breaks.join(usual, VENDOR, "left").select(
+    ends = _run_ends(with_usual_day(active_months(current))).where(
+        F.col("next_index").isNotNull() & (F.col("run_length") >= 4)
+    )
+    missed = F.add_months(F.col("month"), 1)
+    return ends.select(
         VENDOR,
-        "missed_month",
-        F.dayofmonth(F.last_day("missed_month")).alias("days_in_month"),
+        missed.alias("missed_month"),
+        F.dayofmonth(F.last_day(missed)).alias("days_in_month"),
         "usual_day",
     )
 

@@ -197,15 +197,13 @@ def open_monthly_gaps_as_of(current: DataFrame, as_of, min_run: int = 4) -> Data
     """
     as_of_date = F.lit(as_of).cast("date")
     upto = current.where(F.col("invoice_date") <= as_of_date)
-    months = cadence.active_months(upto)
-    runs = cadence._with_runs(months)
+    runs = cadence.with_runs(cadence.with_usual_day(cadence.active_months(upto)))
     last = runs.where(
         F.col("next_index").isNull()
         & (F.col("run_length") >= min_run)
         & (F.col("month") < month_start(as_of_date))
     )
-    usual = cadence.usual_billing_day(months).select(VENDOR, "usual_day")
-    return last.join(usual, VENDOR, "left").select(
+    return last.select(
         VENDOR,
         F.col("month").alias("last_active_month"),
         F.add_months(F.col("month"), 1).alias("missed_month"),

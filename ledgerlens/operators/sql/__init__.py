@@ -28,7 +28,7 @@ def _csv(kind: str, prefix: str, lines: str) -> str:
 
 
 def _received_by(table: str, moment: str) -> str:
-    return f"(SELECT * FROM {table} WHERE received_at <= CAST('{moment}+00' AS TIMESTAMPTZ))"
+    return f"(SELECT * FROM {table} WHERE received_at <= CAST('{moment}' AS TIMESTAMPTZ))"
 
 
 def available() -> list[str]:

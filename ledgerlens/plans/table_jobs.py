@@ -25,8 +25,8 @@ from ledgerlens.sources.tables import (
 
 # Default parameters of the parameterised reports.
 DEFAULT_RANGE = ("2024-01-01", "2024-06-30")
-DEFAULT_AS_OF = "2024-07-01 00:00:00"
-DEFAULT_CHANGES = ("2024-01-01 00:00:00", "2025-01-01 00:00:00")
+DEFAULT_AS_OF = "2024-07-01 00:00:00+00:00"
+DEFAULT_CHANGES = ("2024-01-01 00:00:00+00:00", "2025-01-01 00:00:00+00:00")
 DEFAULT_GAPS_AS_OF = "2025-06-30"
 
 

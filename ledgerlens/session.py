@@ -1,5 +1,6 @@
 """Session helpers: the shared working folder and a local session for tools."""
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,10 +12,19 @@ def shared_folder(spark: SparkSession) -> str:
     Jobs that must write intermediate tables (reliable checkpoints, staged
     outputs, streaming checkpoints) put them here, never on a machine-local
     disk, so that a lost executor or a restarted driver can still read them.
+    With a local master every executor shares the machine's disk, so when
+    the setting is absent there a fresh folder is made and registered; on a
+    cluster the setting is required.
     """
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set: name a shared folder for checkpoints")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set: name a shared folder for checkpoints")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlens-checkpoints-"))
+        folder = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 

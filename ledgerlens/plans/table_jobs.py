@@ -285,3 +285,12 @@ def line_item_total_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_term_changes(spark: SparkSession, root: str) -> DataFrame:
     return billing_checks.payment_term_changes(_current_invoices(read_invoices(spark, root)))
+
+
+def duplicate_billing_suspects(spark: SparkSession, root: str) -> DataFrame:
+    return billing_checks.duplicate_billing_suspects(_current(spark, root))
+
+
+def overlapping_service_periods(spark: SparkSession, root: str) -> DataFrame:
+    lines = _current_line_items(read_line_items(spark, root))
+    return billing_checks.overlapping_service_periods(_current(spark, root), lines)

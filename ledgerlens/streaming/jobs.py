@@ -14,7 +14,8 @@ delivery. ``max_files_per_trigger`` bounds the work of one micro-batch.
   the scopes they affect (the vendor of every changed invoice before and
   after the change; the invoice itself when it has no vendor), recomputes
   the chosen outputs for those scopes only from the maintained tables, and
-  replaces the scopes' rows. A late invoice that fills a gap therefore
+  replaces the scopes' rows. Reads and writes touch only the hash buckets
+  of the affected ids and scopes. A late invoice that fills a gap therefore
   retracts the alert it invalidates; a late line can create or move an
   accrual alert; a corrected amount replaces its month's spend.
 """
@@ -164,11 +165,19 @@ def start_alert_upkeep(
     buckets: int = 16,
     available_now: bool = False,
 ) -> StreamingQuery:
-    """Keep ``outputs`` (names from ``OUTPUTS``) current under ``folder`` as rows stream in."""
-    current_path = f"{folder}/current_invoices"
+    """Keep ``outputs`` (names from ``OUTPUTS``) current under ``folder`` as rows stream in.
+
+    Current invoices are kept twice: bucketed by invoice id, to find the
+    stored version of an arriving invoice, and bucketed by scope (vendor),
+    to read all invoices of the affected vendors. Every read is limited to
+    the buckets a micro-batch touches, so the work per batch follows the
+    size of the batch and of the vendors it affects, not of the tables.
+    """
+    by_id = f"{folder}/current_invoices"
+    by_scope = f"{folder}/current_invoices_by_vendor"
     ends_path = f"{folder}/line_ends"
-    kt.ensure_table(spark, current_path, INVOICE_FEED_SCHEMA)
-    kt.ensure_table(spark, ends_path, LINE_END_SCHEMA)
+    for path, schema in ((by_id, INVOICE_FEED_SCHEMA), (by_scope, INVOICE_FEED_SCHEMA), (ends_path, LINE_END_SCHEMA)):
+        kt.ensure_table(spark, path, schema)
     derived = [o for o in outputs if o != "current_invoices"]
     schemas = {o: output_schema(spark, o) for o in derived}
     for o in derived:
@@ -182,62 +191,84 @@ def start_alert_upkeep(
         )
         stream = inv.unionByName(lines, allowMissingColumns=True)
 
+    def by_key(df: DataFrame) -> DataFrame:
+        return df.select("invoice_id", F.col("invoice_id").alias(kt.SCOPE))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         new_inv = batch.where(F.col("_kind") == "invoice").select(*INVOICE_FEED_SCHEMA.fieldNames())
         new_lines = batch.where((F.col("_kind") == "line") & F.col("invoice_id").isNotNull())
 
         # 1. Merge invoice versions: per id the version received last.
-        stored = kt.read_rows(spark, current_path, INVOICE_FEED_SCHEMA)
         ids = new_inv.select("invoice_id").where(F.col("invoice_id").isNotNull()).distinct()
-        before = stored.join(ids, "invoice_id", "left_semi")
+        id_buckets = kt.buckets_of(ids.select(F.col("invoice_id").alias(kt.SCOPE)), buckets)
+        before = (
+            kt.read_rows(spark, by_id, INVOICE_FEED_SCHEMA, id_buckets).join(ids, "invoice_id", "left_semi").checkpoint()
+        )
         after = latest_version(before.unionByName(new_inv), "invoice_id").checkpoint()
-        changed_scopes = before.select(_scope().alias(kt.SCOPE)).unionByName(
-            after.select(_scope().alias(kt.SCOPE))
-        ).checkpoint()
-        kt.replace_scopes(
+        kt.replace_keys(
+            spark, by_id, INVOICE_FEED_SCHEMA, "invoice_id", by_key(ids), after.withColumn(kt.SCOPE, F.col("invoice_id")), buckets
+        )
+        kt.replace_keys(
             spark,
-            current_path,
+            by_scope,
             INVOICE_FEED_SCHEMA,
-            ids.select(F.col("invoice_id").alias(kt.SCOPE)),
-            after.withColumn(kt.SCOPE, F.col("invoice_id")),
+            "invoice_id",
+            before.select("invoice_id", _scope().alias(kt.SCOPE)),
+            after.withColumn(kt.SCOPE, _scope()),
             buckets,
         )
+        changed_scopes = before.select(_scope().alias(kt.SCOPE)).unionByName(after.select(_scope().alias(kt.SCOPE)))
 
         # 2. Merge line ends: the latest end over every line row ever seen.
-        batch_ends = new_lines.groupBy("invoice_id").agg(F.max("period_end_date").alias("period_end_date"))
-        old_ends = kt.read_rows(spark, ends_path, LINE_END_SCHEMA).join(batch_ends.select("invoice_id"), "invoice_id", "left_semi")
+        batch_ends = (
+            new_lines.groupBy("invoice_id").agg(F.max("period_end_date").alias("period_end_date")).checkpoint()
+        )
+        end_buckets = kt.buckets_of(batch_ends.select(F.col("invoice_id").alias(kt.SCOPE)), buckets)
+        old_ends = kt.read_rows(spark, ends_path, LINE_END_SCHEMA, end_buckets).join(
+            batch_ends.select("invoice_id"), "invoice_id", "left_semi"
+        )
         merged_ends = (
             old_ends.unionByName(batch_ends)
             .groupBy("invoice_id")
             .agg(F.max("period_end_date").alias("period_end_date"))
             .checkpoint()
         )
-        kt.replace_scopes(
+        kt.replace_keys(
             spark,
             ends_path,
             LINE_END_SCHEMA,
-            batch_ends.select(F.col("invoice_id").alias(kt.SCOPE)),
+            "invoice_id",
+            by_key(batch_ends),
             merged_ends.withColumn(kt.SCOPE, F.col("invoice_id")),
             buckets,
         )
 
         # 3. Scopes touched: changed invoices' vendors, and invoices with new lines.
-        current = kt.read_rows(spark, current_path, INVOICE_FEED_SCHEMA)
-        line_scopes = current.join(batch_ends.select("invoice_id"), "invoice_id", "left_semi").select(
-            _scope().alias(kt.SCOPE)
+        line_scopes = (
+            kt.read_rows(spark, by_id, INVOICE_FEED_SCHEMA, end_buckets)
+            .join(batch_ends.select("invoice_id"), "invoice_id", "left_semi")
+            .select(_scope().alias(kt.SCOPE))
         )
         scopes = changed_scopes.unionByName(line_scopes).distinct().checkpoint()
 
         # 4. Recompute each output for those scopes and replace their rows.
-        scoped = current.withColumn(kt.SCOPE, _scope()).join(scopes, kt.SCOPE, "left_semi").drop(kt.SCOPE)
-        ends = kt.read_rows(spark, ends_path, LINE_END_SCHEMA)
-        for name in derived:
-            rows = _compute(name, scoped, ends)
-            scope_col = _scope() if "invoice_id" in rows.columns else F.col(VENDOR)
-            kt.replace_scopes(
-                spark, f"{folder}/{name}", schemas[name], scopes, rows.withColumn(kt.SCOPE, scope_col), buckets
+        if derived:
+            scope_buckets = kt.buckets_of(scopes, buckets)
+            scoped = (
+                kt.read_table(spark, by_scope, INVOICE_FEED_SCHEMA, scope_buckets)
+                .join(scopes, kt.SCOPE, "left_semi")
+                .select(*INVOICE_FEED_SCHEMA.fieldNames())
+                .checkpoint()
             )
+            scoped_end_buckets = kt.buckets_of(scoped.select(F.col("invoice_id").alias(kt.SCOPE)), buckets)
+            ends = kt.read_rows(spark, ends_path, LINE_END_SCHEMA, scoped_end_buckets)
+            for name in derived:
+                rows = _compute(name, scoped, ends)
+                scope_col = _scope() if "invoice_id" in rows.columns else F.col(VENDOR)
+                kt.replace_scopes(
+                    spark, f"{folder}/{name}", schemas[name], scopes, rows.withColumn(kt.SCOPE, scope_col), buckets
+                )
         batch.unpersist()
 
     return _start(stream, handle, checkpoint, available_now)

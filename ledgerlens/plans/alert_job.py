@@ -21,6 +21,7 @@ from ledgerlens.sources.tables import read_invoices, read_line_items
 
 
 def run(spark: SparkSession, tables: str, alerts: str, include_quarterly: bool = False, refresh: bool = False) -> None:
+    """Compute the feed over ``tables`` and write or refresh the table at ``alerts``."""
     feed = alert_feed(read_invoices(spark, tables), read_line_items(spark, tables), include_quarterly)
     if refresh:
         refresh_alert_table(spark, alerts, feed)
@@ -29,6 +30,7 @@ def run(spark: SparkSession, tables: str, alerts: str, include_quarterly: bool =
 
 
 def main(argv=None) -> None:
+    """Command-line entry point."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--tables", required=True, help="folder holding the invoice and line-item tables")
     parser.add_argument("--alerts", required=True, help="location of the partitioned alert table")

@@ -40,6 +40,7 @@ def feed_from_csv_lines(invoice_lines: DataFrame, line_item_lines: DataFrame) ->
 
 
 def read_drop(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    """A drop as line rows: stored line tables (``lines``) or raw CSV files (``csv``)."""
     if fmt == "lines":
         return spark.read.parquet(path)
     if fmt == "csv":
@@ -53,6 +54,7 @@ def write_feed_csv(feed: DataFrame, output: str) -> None:
 
 
 def read_feed_csv(spark: SparkSession, output: str) -> DataFrame:
+    """Read a feed written by ``write_feed_csv`` back with the alert schema."""
     return spark.read.schema(ALERT_SCHEMA).option("header", "true").csv(output)
 
 
@@ -63,6 +65,7 @@ def run(spark: SparkSession, invoice_input: str, line_item_input: str, output: s
 
 
 def main(argv=None) -> None:
+    """Command-line entry point."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--invoices", required=True, help="invoice drop location")
     parser.add_argument("--line-items", required=True, help="line-item drop location")

@@ -11,6 +11,7 @@ from ledgerlens.schemas import CSV_LINES_SCHEMA, INVOICE_FEED_SCHEMA, LINE_ITEM_
 
 
 def table_path(root: str, name: str) -> str:
+    """Location of table ``name`` in the folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -101,32 +101,50 @@ def multi_rule_invoices(feed: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+# Per-version statistics that let the per-invoice step tell whether a column changed.
+_VALUE_STATS = (("min", F.min), ("max", F.max), ("count", F.count))
+
+
 def duplicate_invoice_versions(invoices: DataFrame) -> DataFrame:
     """Invoices delivered more than once: copies, versions and the fields re-sends changed.
 
     A column changed when its values differ among the rows of the invoice:
     two different values, or a value and a NULL. NaN equals NaN.
+
+    Rows are first reduced per (invoice id, arrival time), which collapses
+    exact copies with map-side partial aggregation; the second aggregation
+    per invoice then counts versions without a distinct-count expansion.
     """
     compared = [c for c in INVOICE_FIELDS if c != "invoice_id"]
-    n = F.count(F.lit(1))
-
-    def differs(c: str):
-        values = F.count(c)
-        return (F.min(c) != F.max(c)) | ((values > 0) & (values < n))
-
-    grouped = invoices.groupBy("invoice_id").agg(
-        n.alias("row_count"),
-        F.countDistinct("received_at").alias("version_count"),
+    per_version = (
+        invoices.where(F.col("invoice_id").isNotNull())
+        .groupBy("invoice_id", "received_at")
+        .agg(
+            F.count(F.lit(1)).alias("_copies"),
+            *[agg(c).alias(f"_{name}_{c}") for c in compared for name, agg in _VALUE_STATS],
+        )
+    )
+    rows = F.sum("_copies")
+    grouped = per_version.groupBy("invoice_id").agg(
+        rows.alias("row_count"),
+        F.count(F.lit(1)).alias("version_count"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
-        *[F.coalesce(differs(c), F.lit(False)).alias(f"_changed_{c}") for c in compared],
+        *[
+            F.coalesce(
+                (F.min(f"_min_{c}") != F.max(f"_max_{c}"))
+                | ((F.sum(f"_count_{c}") > 0) & (F.sum(f"_count_{c}") < rows)),
+                F.lit(False),
+            ).alias(f"_changed_{c}")
+            for c in compared
+        ],
     )
     names = F.array(*[F.when(F.col(f"_changed_{c}"), F.lit(c)) for c in compared])
     return grouped.where(F.col("row_count") > 1).select(
         "invoice_id",
-        "row_count",
+        F.col("row_count").cast("bigint").alias("row_count"),
         "version_count",
-        (F.col("row_count") - F.col("version_count")).alias("exact_copies"),
+        (F.col("row_count") - F.col("version_count")).cast("bigint").alias("exact_copies"),
         "first_received_at",
         "last_received_at",
         F.array_sort(F.filter(names, lambda x: x.isNotNull())).alias("changed_columns"),

@@ -66,9 +66,10 @@ def _file_stream(spark, path, schema, max_files):
     return reader.parquet(path)
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
+    """Start ``handler`` on each micro-batch: once over what is there (``available_now``) or every ``interval``."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
@@ -82,6 +83,7 @@ def start_csv_ingest(
     quarantine_path: str,
     checkpoint: str,
     available_now: bool = False,
+    interval: str = "30 seconds",
 ) -> StreamingQuery:
     """Validate landing CSV lines (``kind`` is ``invoice`` or ``line_item``) and append them."""
     classify, fields = {
@@ -97,7 +99,7 @@ def start_csv_ingest(
         )
         classified.unpersist()
 
-    return _start(lines, handle, checkpoint, available_now)
+    return _start(lines, handle, checkpoint, available_now, interval)
 
 
 def read_ingested(spark: SparkSession, table_path: str, kind: str) -> DataFrame:
@@ -164,6 +166,7 @@ def start_alert_upkeep(
     checkpoint: str,
     buckets: int = 16,
     available_now: bool = False,
+    interval: str = "30 seconds",
 ) -> StreamingQuery:
     """Keep ``outputs`` (names from ``OUTPUTS``) current under ``folder`` as rows stream in.
 
@@ -271,7 +274,7 @@ def start_alert_upkeep(
                 )
         batch.unpersist()
 
-    return _start(stream, handle, checkpoint, available_now)
+    return _start(stream, handle, checkpoint, available_now, interval)
 
 
 def read_output(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Service-period coverage of invoices: headers joined to their lines.
 
-Lines are aggregated to one row per invoice *before* the join (the latest
-line end date), so the join is one-to-one and its input shrinks with
-map-side partial aggregation. Both sides end up hash-partitioned on
+Lines are aggregated to one row per invoice *before* the coverage join
+(the latest line end date), so that join is one-to-one and its input
+shrinks with map-side partial aggregation. Both sides end up hash-partitioned on
 ``invoice_id`` (the header side by the version pick, the line side by the
 aggregate), so the sort-merge join adds no exchange of its own; adaptive
 execution switches to a broadcast when the line side turns out small.
@@ -47,16 +47,31 @@ def invoice_coverage_end(current: DataFrame, line_items: DataFrame, extra_column
 
 
 def invoice_line_items(current: DataFrame, current_lines: DataFrame) -> DataFrame:
-    """Left join of current invoices to their current lines; invoices without lines kept once."""
+    """Left join of current invoices to their current lines; invoices without lines kept once.
+
+    Built as an inner join plus the invoices without lines, not as one
+    outer join: adaptive execution can split a hot key on either side of an
+    inner join, but not on the inner side of an outer join, and one invoice
+    may carry a large share of all lines. Invoices without lines are found
+    against the *distinct* invoice ids of the lines, which partial
+    aggregation keeps free of hot keys.
+    """
     headers = current.select(
         "invoice_id", "invoice_date", "period_end_date", "total_amount", "canonical_vendor_id"
     )
+    line_columns = {
+        "line_item_id": F.col("line_item_id"),
+        "line_period_start_date": F.col("period_start_date"),
+        "line_period_end_date": F.col("period_end_date"),
+        "line_total_amount": F.col("total_amount"),
+        "canonical_line_item_id": F.col("canonical_line_item_id"),
+    }
     lines = current_lines.where(F.col("invoice_id").isNotNull()).select(
-        "invoice_id",
-        "line_item_id",
-        F.col("period_start_date").alias("line_period_start_date"),
-        F.col("period_end_date").alias("line_period_end_date"),
-        F.col("total_amount").alias("line_total_amount"),
-        "canonical_line_item_id",
+        "invoice_id", *[c.alias(name) for name, c in line_columns.items()]
+    )
+    matched = headers.join(lines, "invoice_id", "inner")
+    without_lines = headers.join(lines.select("invoice_id").distinct(), "invoice_id", "left_anti").select(
+        *headers.columns,
+        *[F.lit(None).cast(lines.schema[name].dataType).alias(name) for name in line_columns],
     )
-    return headers.join(lines, "invoice_id", "left")
+    return matched.unionByName(without_lines)

@@ -152,8 +152,13 @@ def duplicate_invoice_versions(invoices: DataFrame) -> DataFrame:
 
 
 def orphan_line_items(current_lines: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Current lines whose invoice id is NULL or names no known invoice."""
-    known = invoices.select("invoice_id").where(F.col("invoice_id").isNotNull())
+    """Current lines whose invoice id is NULL or names no known invoice.
+
+    The lines are the preserved side of the anti join, so adaptive execution
+    can split a hot invoice id among them.
+    """
+    # Distinct ids: an invoice re-sent many times must not become a hot key.
+    known = invoices.select("invoice_id").where(F.col("invoice_id").isNotNull()).distinct()
     null_id = current_lines.where(F.col("invoice_id").isNull()).withColumn("reason", F.lit("null_invoice_id"))
     unknown = (
         current_lines.where(F.col("invoice_id").isNotNull())

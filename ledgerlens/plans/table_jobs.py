@@ -8,7 +8,7 @@ DataFrame. Nothing runs until the caller acts on the result.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import approx, billing_checks, cadence, coverage, feed, reports, rules, spend
+from ledgerlens.operators import approx, billing, cadence, coverage, feed, reports, rules, spend
 from ledgerlens.operators.versions import current_invoices as _current_invoices
 from ledgerlens.operators.versions import RULE_COLUMNS
 from ledgerlens.operators.versions import current_line_items as _current_line_items
@@ -331,20 +331,20 @@ def alert_feed_csv_job(spark: SparkSession, root: str) -> DataFrame:
 def line_item_total_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Invoices whose current lines do not add up to the header total."""
     lines = _current_line_items(read_line_items(spark, root))
-    return billing_checks.line_item_total_mismatch(_current(spark, root), lines)
+    return billing.line_item_total_mismatch(_current(spark, root), lines)
 
 
 def payment_term_changes(spark: SparkSession, root: str) -> DataFrame:
     """Months in which a vendor's usual payment terms changed."""
-    return billing_checks.payment_term_changes(_current_invoices(read_invoices(spark, root)))
+    return billing.payment_term_changes(_current_invoices(read_invoices(spark, root)))
 
 
 def duplicate_billing_suspects(spark: SparkSession, root: str) -> DataFrame:
     """Invoices repeating an earlier invoice of the same vendor and amount within 7 days."""
-    return billing_checks.duplicate_billing_suspects(_current(spark, root))
+    return billing.duplicate_billing_suspects(_current(spark, root))
 
 
 def overlapping_service_periods(spark: SparkSession, root: str) -> DataFrame:
     """Lines starting while another line of the same vendor and item still runs."""
     lines = _current_line_items(read_line_items(spark, root))
-    return billing_checks.overlapping_service_periods(_current(spark, root), lines)
+    return billing.overlapping_service_periods(_current(spark, root), lines)

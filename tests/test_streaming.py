@@ -93,3 +93,32 @@ def test_ingest_resumes_without_loss_or_repeats(spark):
     got = sorted((r["file_name"], r["line_number"], r["invoice_id"]) for r in jobs.read_ingested(spark, f"{folder}/table", "invoice").collect())
     assert got == [("a.csv", 2, "i1"), ("b.csv", 2, "i2")]
     assert spark.read.parquet(f"{folder}/quarantine").count() == 1
+
+
+def test_corrected_amount_retracts_spike(spark):
+    folder = _folder(spark)
+    t1, t2 = dt.datetime(2020, 5, 1), dt.datetime(2020, 6, 1)
+    base = [(f"s{m}", "S", f"2020-0{m}-15", 2000.0, None, t1) for m in (1, 2, 3)]
+    _deliver(invoices(spark, base + [("s4", "S", "2020-04-15", 12000.0, None, t1)]), f"{folder}/invoices")
+    _run_upkeep(spark, folder, ("spend_spike_alerts", "vendor_monthly_spend"))
+    assert [r["invoice_month"] for r in jobs.read_output(spark, f"{folder}/tables", "spend_spike_alerts").collect()] == [4]
+
+    # The April invoice is re-sent with the right amount: the spike goes away, April's spend is replaced.
+    _deliver(invoices(spark, [("s4", "S", "2020-04-15", 2000.0, None, t2)]), f"{folder}/invoices")
+    _run_upkeep(spark, folder, ("spend_spike_alerts", "vendor_monthly_spend"))
+    assert jobs.read_output(spark, f"{folder}/tables", "spend_spike_alerts").count() == 0
+    april = jobs.read_output(spark, f"{folder}/tables", "vendor_monthly_spend").where("invoice_month = 4").collect()
+    assert [(r["spend_cents"], r["invoice_count"]) for r in april] == [(200000, 1)]
+
+
+def test_late_invoice_removes_missing_month_alerts(spark):
+    folder = _folder(spark)
+    t1, t2 = dt.datetime(2020, 7, 1), dt.datetime(2020, 8, 1)
+    months = ["2020-01", "2020-02", "2020-03", "2020-04", "2020-06"]
+    _deliver(invoices(spark, [(f"m{m}", "M", f"{m}-15", 1.0, None, t1) for m in months]), f"{folder}/invoices")
+    _run_upkeep(spark, folder, ("missing_monthly_invoice_alerts",))
+    assert jobs.read_output(spark, f"{folder}/tables", "missing_monthly_invoice_alerts").count() == 31
+
+    _deliver(invoices(spark, [("late", "M", "2020-05-20", 1.0, None, t2)]), f"{folder}/invoices")
+    _run_upkeep(spark, folder, ("missing_monthly_invoice_alerts",))
+    assert jobs.read_output(spark, f"{folder}/tables", "missing_monthly_invoice_alerts").count() == 0

@@ -180,21 +180,19 @@ def quarterly_streak_breaks(current: DataFrame, min_run: int = 3) -> DataFrame:
 def usual_billing_day(months: DataFrame) -> DataFrame:
     """Most frequent day of month of each active month's latest invoice, per vendor.
 
-    Ties go to the smallest day. Input is ``active_months``; at most 31 rows
-    per vendor survive the first aggregation.
+    Ties go to the smallest day. Input is ``active_months``. The usual day
+    comes from a window on the vendor and the counts from an aggregation on
+    the same key, which reuses the window's partitioning.
     """
-    by_day = months.groupBy(VENDOR, F.dayofmonth("last_date").alias("day")).agg(
-        F.count(F.lit(1)).alias("months_on_day")
-    )
-    best = by_day.groupBy(VENDOR).agg(
-        F.max(F.struct(F.col("months_on_day"), (-F.col("day")).alias("neg_day"))).alias("best"),
-        F.sum("months_on_day").alias("active_months"),
-    )
-    return best.select(
-        VENDOR,
-        (-F.col("best.neg_day")).cast("int").alias("usual_day"),
-        F.col("best.months_on_day").alias("usual_day_months"),
-        F.col("active_months").cast("bigint").alias("active_months"),
+    day = F.dayofmonth("last_date")
+    return (
+        with_usual_day(months)
+        .groupBy(VENDOR)
+        .agg(
+            F.max("usual_day").alias("usual_day"),
+            F.count_if(day == F.col("usual_day")).alias("usual_day_months"),
+            F.count(F.lit(1)).alias("active_months"),
+        )
     )
 
 

@@ -48,14 +48,19 @@ def read_drop(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     raise ValueError(f"unknown input format {fmt!r}")
 
 
+# Values are written and read exactly: vendor ids may carry blanks, which
+# Spark's CSV writer would otherwise trim.
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_feed_csv(feed: DataFrame, output: str) -> None:
     """Write the feed as headed CSV, replacing what was at ``output``."""
-    feed.write.mode("overwrite").option("header", "true").csv(output)
+    feed.write.mode("overwrite").options(**CSV_OPTIONS).csv(output)
 
 
 def read_feed_csv(spark: SparkSession, output: str) -> DataFrame:
     """Read a feed written by ``write_feed_csv`` back with the alert schema."""
-    return spark.read.schema(ALERT_SCHEMA).option("header", "true").csv(output)
+    return spark.read.schema(ALERT_SCHEMA).options(**CSV_OPTIONS).csv(output)
 
 
 def run(spark: SparkSession, invoice_input: str, line_item_input: str, output: str, fmt: str = "lines") -> None:

@@ -74,10 +74,11 @@ def test_building_a_rule_runs_no_job(spark, data_dir):
 
 
 def test_feed_csv_round_trip_keeps_text(spark):
-    # Made-up vendor ids with a comma and a quote, to exercise CSV quoting.
+    # Made-up vendor ids with a comma, a quote and blanks, to exercise CSV quoting.
     rows = [
         ("id1", "2020-01-01", 'text with "quotes", and commas', "accrual_alert", "invoice", "i1", 'v,"1"'),
         ("id2", "2020-01-02", "plain", "no_invoice_received", "vendor", None, "v2"),
+        ("id3", "2020-01-03", "padded vendor ", "accrual_alert", "invoice", "i3", "  v3 "),
     ]
     df = spark.createDataFrame(rows, "alert_id string, d string, alert_text string, alert_type string, "
                                "alert_location string, invoice_id string, canonical_vendor_id string")

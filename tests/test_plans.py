@@ -42,3 +42,16 @@ def test_feed_shares_the_invoice_shuffle(spark, data_dir):
     df = table_jobs.alert_feed(spark, f"{data_dir}/sf0.001")
     df.collect()
     assert "ReusedExchange" in plan_text(df)
+
+
+def test_header_to_lines_join_keeps_hot_ids_splittable(spark, data_dir):
+    text = plan_text(table_jobs.invoice_line_items(spark, f"{data_dir}/sf0.001"))
+    assert "LeftOuter" not in text and "FullOuter" not in text
+    assert "LeftAnti" in text
+
+
+def test_vendor_windows_run_over_aggregates(spark, data_dir):
+    # The day table is aggregated before the vendor window: the window's input is an aggregate.
+    text = plan_text(table_jobs.dormant_vendor_alerts(spark, f"{data_dir}/sf0.001"))
+    window_at = text.index("Window [lag(invoice_date")
+    assert "SortAggregate(key=[canonical_vendor_id" in text[window_at:]

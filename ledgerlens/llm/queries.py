@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import line_dedup, packing, quality
+from ledgerlens.llm import line_dedup, near_duplicates, packing, quality
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,3 +41,9 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     left = line_dedup.dedup_lines(_documents(spark, folder).select("doc_id", "text"))
     digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
     return left.select("doc_id", "lines.n_lines", "lines.n_dropped", digest.alias("kept_sha256"))
+
+
+def near_duplicates_by_shingles(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    groups = near_duplicates.near_duplicate_groups(_documents(spark, folder))
+    return groups.select(F.col("doc").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))

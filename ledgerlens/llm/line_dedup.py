@@ -139,3 +139,16 @@ def dedup_lines(documents: DataFrame, batches: int = 4, min_chars: int = MIN_CHA
     )
     text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(left)
     return parts.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns], counts.alias("lines"))
+
+
+def without_repeated_lines(documents: DataFrame, batches: int = 4, min_chars: int = MIN_CHARS) -> DataFrame:
+    """:func:`dedup_lines` with the columns of ``documents`` only; ``n_chars``, if there, is counted anew.
+
+    Documents that lose all their lines go.
+    """
+    left = dedup_lines(documents, batches, min_chars)
+    left = left.where("lines.n_dropped = 0 or lines.n_dropped < lines.n_lines").drop("lines")
+    if "n_chars" in documents.columns:
+        kind = documents.schema["n_chars"].dataType
+        left = left.withColumn("n_chars", F.char_length("text").cast(kind))
+    return left.select(documents.columns)

@@ -5,7 +5,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import line_dedup, near_duplicates, packing, quality
+from ledgerlens.llm import licenses, line_dedup, mixing, near_duplicates, nearest, packing, quality
+from ledgerlens.llm import toxicity as toxicity_model
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,3 +48,42 @@ def near_duplicates_by_shingles(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document."""
     groups = near_duplicates.near_duplicate_groups(_documents(spark, folder))
     return groups.select(F.col("doc").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    report = licenses.license_report(_documents(spark, folder))
+    base = F.expr("transform(places, p -> p.label)")
+    line = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return report.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min(F.expr("transform(places, p -> p.at)")).alias("first_word"),
+        F.array_max(F.expr("transform(places, p -> p.at)")).alias("last_word"),
+        line(base).alias("base_labels"),
+        line(F.concat(base, "labels")).alias("labels"),
+        F.when(F.size("places") > 0, 1.0).otherwise(F.col("share")).alias("score"),
+    )
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model that a fifth of the documents had no part in."""
+    documents = _documents(spark, folder).select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    model = toxicity_model.fit(documents, labels.where(~held_out))
+    scores = toxicity_model.toxicity_scores(documents, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use each document so that the kinds of text meet their target shares."""
+    labels = mixing.domain_labels(spark.read.parquet(f"{folder}/labels.parquet"))
+    return mixing.mixing_rates(_documents(spark, folder), labels, mixing.TARGETS)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return nearest.nearest_neighbours(embeddings, F.col("vec_id") % 20 == 0)

@@ -1,6 +1,7 @@
 """Intermediate tables in the cluster's shared folder."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlens.session import run_folder
 
@@ -15,3 +16,8 @@ def stage(frame: DataFrame, job: str) -> DataFrame:
     folder = run_folder(spark, job)
     frame.write.parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+def labelled_sample(labels: DataFrame, rows: int) -> DataFrame:
+    """The ``rows`` labels whose doc_id has the smallest hashes: few enough to broadcast."""
+    return labels.where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import licenses, line_dedup, mixing, near_duplicates, nearest, packing, quality
+from ledgerlens.llm import language_model as lm
 from ledgerlens.llm import toxicity as toxicity_model
 
 
@@ -87,3 +88,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")
     return nearest.nearest_neighbours(embeddings, F.col("vec_id") % 20 == 0)
+
+
+def language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document; a fifth of them are not learned from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    scores = lm.language_model_scores(_documents(spark, folder), F.coalesce(~held_out, F.lit(True)))
+    return scores.withColumn("held_out", held_out)

@@ -138,5 +138,8 @@ def quality_report(documents: DataFrame, rules: tuple[Rule, ...] = RULES, text_c
 def keep_good_documents(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``documents`` that break no rule, with their own columns only."""
     scored = quality_report(documents.select(F.struct(*documents.columns).alias("row"), "text"), rules)
-    good = scored.where((F.size("failed_base") == 0) & (F.size("failed_rules") == 0))
-    return good.select("row.*")
+    good = (F.size("failed_base") == 0) & (F.size("failed_rules") == 0)
+    # The id is never negative. As it is not deterministic, the optimizer leaves the filter above the
+    # metrics instead of copying their whole computation into it at every mention.
+    kept = scored.select("row", (good & (F.monotonically_increasing_id() >= 0)).alias("good"))
+    return kept.where("good").select("row.*")

@@ -5,16 +5,24 @@ from pyspark.sql import functions as F
 
 from ledgerlens.session import run_folder
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stage(frame: DataFrame, job: str) -> DataFrame:
     """Write ``frame`` to a fresh shared folder and read it back.
 
     This cuts the lineage, so nothing upstream runs twice, and the files survive
-    the loss of any executor. The folder stays, as the result may be read later.
+    the loss of any executor. The folder stays, as the result may be read later, but
+    the shuffle files behind it go at once.
     """
     spark = frame.sparkSession
     folder = run_folder(spark, job)
-    frame.write.parquet(folder)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        frame.write.parquet(folder)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

@@ -9,13 +9,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+LARGEST = 1e13
+
+
 def to_cents(amount: Column) -> Column:
     """Whole cents of a double amount, rounded half away from zero.
 
-    NULL for NULL, NaN and infinite amounts, so they drop out of sums.
+    NULL for NULL, NaN and infinite amounts and for those of ``LARGEST`` or more, which
+    are no money but typing errors, so they drop out of sums and can't overflow them.
     """
-    finite = amount.isNotNull() & ~F.isnan(amount) & (F.abs(amount) != F.lit(float("inf")))
-    return F.when(finite, F.round(amount * F.lit(100.0), 0).cast("bigint"))
+    usable = amount.isNotNull() & ~F.isnan(amount) & (F.abs(amount) < F.lit(LARGEST))
+    return F.when(usable, F.round(amount * F.lit(100.0), 0).cast("bigint"))
 
 
 def cents_text(cents: Column) -> Column:

@@ -49,8 +49,15 @@ def read_drop(spark: SparkSession, path: str, fmt: str) -> DataFrame:
 
 
 # Values are written and read exactly: vendor ids may carry blanks, which
-# Spark's CSV writer would otherwise trim.
-CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Spark's CSV writer would otherwise trim, and carriage returns. Quotes are doubled,
+# as other CSV readers expect.
+CSV_OPTIONS = {
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "lineSep": "\n",
+    "escape": '"',
+}
 
 
 def write_feed_csv(feed: DataFrame, output: str) -> None:

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -113,11 +113,11 @@ def _search(codes: Codes, neighbours: int):
     return search
 
 
-def nearest_neighbours(embeddings: DataFrame, query_ids, neighbours: int = NEIGHBOURS) -> DataFrame:
+def nearest_neighbours(embeddings: DataFrame, query_ids: Column, neighbours: int = NEIGHBOURS) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score``: the rows with the largest inner products.
 
-    ``embeddings`` has ``vec_id`` and ``embedding``; ``query_ids`` is a condition on ``vec_id``
-    that picks the queries. A query is not its own neighbour, and ties go to the smaller id.
+    ``embeddings`` has ``vec_id`` and ``embedding``; ``query_ids`` is a condition on
+    ``F.col("vec_id")`` that picks the queries. A query is not its own neighbour, and ties go to the smaller id.
     Vectors that are null, all zero, shorter than the longest or hold a null or non-finite
     number take no part, nor do rows without id.
     """

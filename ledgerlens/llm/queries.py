@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import licenses, line_dedup, mixing, near_duplicates, nearest, packing, quality
 from ledgerlens.llm import language_model as lm
+from ledgerlens.llm import repeated_passages as passages
 from ledgerlens.llm import toxicity as toxicity_model
 
 
@@ -95,3 +96,8 @@ def language_model(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
     scores = lm.language_model_scores(_documents(spark, folder), F.coalesce(~held_out, F.lit(True)))
     return scores.withColumn("held_out", held_out)
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every long passage of a document that another document has too."""
+    return passages.repeated_passages(_documents(spark, folder))

@@ -83,3 +83,13 @@ def shingle_set(text: bytes | None, width: int = 5) -> np.ndarray:
     for k in range(min(width, len(words))):
         total = mix(total + words[k : k + count])
     return np.unique(total)
+
+
+def run_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    """One hash for each run of ``width`` consecutive words, in order; the cost does not depend on the width."""
+    if len(words) < width:
+        return words[:0]
+    up, down = _powers(len(words))
+    sums = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * up[: len(words)], out=sums[1:])
+    return mix((sums[width:] - sums[:-width]) * down[: len(words) - width + 1])

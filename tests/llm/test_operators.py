@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import language_model, licenses, line_dedup, mixing, near_duplicates, nearest, packing, quality, toxicity
+from ledgerlens.llm import language_model, licenses, line_dedup, mixing, near_duplicates, nearest, packing, quality, repeated_passages, toxicity
 from ledgerlens.llm.queries import tokenizer_file
 
 SCHEMA = "doc_id long, text string, label string, words long"
@@ -88,6 +88,37 @@ def test_near_duplicate_groups_equal_all_pairs(documents, texts, empty):
     assert near_duplicates.keep_first_of_groups(empty).count() == 0
 
 
+def test_shared_passages_are_found_and_left_once(spark, documents, texts, empty):
+    rng = random.Random(11)
+    fresh = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    exact, long, short = fresh(50), fresh(300), fresh(40)
+    rows = [fresh(30) + exact + fresh(9), exact + fresh(70), fresh(5) + long, long[:120] + fresh(1) + long[121:] + fresh(3)]
+    rows += [short + fresh(60), fresh(60) + short, fresh(200), fresh(20) * 9]
+    table = [(i, " ".join(r), "x", 0) for i, r in enumerate(rows)]
+    table += [table[0], (None, table[0][1], "x", 0), (50, None, "x", 0), (51, "", "x", 0)]
+    made = spark.createDataFrame(table, SCHEMA).repartition(3)
+    found = {(r.doc_id, r.first_word, r.n_words, r.other_id) for r in repeated_passages.repeated_passages(made).collect()}
+    assert found == {(0, 30, 50, 1), (1, 0, 50, 0), (2, 5, 120, 3), (2, 126, 179, 3), (3, 0, 120, 2), (3, 121, 179, 2)}
+    left = repeated_passages.without_repeated_passages(made)
+    assert left.columns == made.columns and left.count() == len(table)
+    left = {r.doc_id: (r.text or "").split() for r in left.where("doc_id is not null").collect()}
+    assert left[0] == rows[0] and left[1] == rows[1][50:] and left[3] == [rows[3][120], *rows[3][-3:]]
+    assert repeated_passages.repeated_passages(empty).count() == 0
+
+    words = [low_words(t) for t in texts]
+    holders = defaultdict(set)
+    for doc, w in enumerate(words):
+        for i in range(len(w) - 49):
+            holders[tuple(w[i : i + 50])].add(doc)
+    spans = defaultdict(set)
+    for r in repeated_passages.repeated_passages(documents).collect():
+        spans[r.doc_id] |= set(range(r.first_word, r.first_word + r.n_words))
+    for doc, w in enumerate(words):
+        for i in range(len(w) - 49):
+            if len(holders[tuple(w[i : i + 50])]) > 1:
+                assert set(range(i + 9, i + 41)) <= spans[doc]
+
+
 def test_packed_pieces_hold_the_tokenizers_ids(documents, texts, empty):
     from tokenizers import Tokenizer
 

@@ -6,7 +6,8 @@ their own names (``invoices``, ``line_items``, ``invoice_csv_lines``,
 once in ``_rules.sql`` and are spliced in where a file says ``$rules``
 (or ``$rules_as_of``, ``$rules_t1``, ``$rules_t2`` for the feed as it stood
 at a past moment); CSV parsing lives in ``_invoice_csv.sql`` and
-``_line_item_csv.sql`` (``$invoice_csv``, ``$line_item_csv``). The SQL is written the straightforward way (for example
+``_line_item_csv.sql`` (``$invoice_csv``, ``$line_item_csv``), and what invoices still owe in
+``_balances.sql`` (``$balances``). The SQL is written the straightforward way (for example
 a ``lag`` over every invoice of a vendor) so that it checks the Spark plans,
 which compute the same results by skew-safe routes.
 """
@@ -46,6 +47,7 @@ def expand(text: str, **params: str) -> str:
     values = dict(params)
     fragments = {
         "rules": _rules("", "invoices", "line_items"),
+        "balances": (_DIR / "_balances.sql").read_text().rstrip(),
         "invoice_csv": _csv("invoice", "", "invoice_csv_lines"),
         "line_item_csv": _csv("line_item", "", "line_item_csv_lines"),
         "line_item_csv_li": _csv("line_item", "li_", "line_item_csv_lines"),

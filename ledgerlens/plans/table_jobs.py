@@ -8,7 +8,7 @@ DataFrame. Nothing runs until the caller acts on the result.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import approx, billing, cadence, coverage, feed, reports, rules, spend
+from ledgerlens.operators import approx, billing, cadence, coverage, feed, payments, reports, rules, spend
 from ledgerlens.operators.versions import current_invoices as _current_invoices
 from ledgerlens.operators.versions import RULE_COLUMNS
 from ledgerlens.operators.versions import current_line_items as _current_line_items
@@ -20,6 +20,7 @@ from ledgerlens.sources.tables import (
     read_invoices,
     read_line_item_csv_lines,
     read_line_items,
+    read_payments,
     table_path,
 )
 
@@ -28,6 +29,7 @@ DEFAULT_RANGE = ("2024-01-01", "2024-06-30")
 DEFAULT_AS_OF = "2024-07-01 00:00:00+00:00"
 DEFAULT_CHANGES = ("2024-01-01 00:00:00+00:00", "2025-01-01 00:00:00+00:00")
 DEFAULT_GAPS_AS_OF = "2025-06-30"
+DEFAULT_PAYMENTS_AS_OF = "2025-06-30"
 
 
 def _current(spark: SparkSession, root: str) -> DataFrame:
@@ -348,3 +350,18 @@ def overlapping_service_periods(spark: SparkSession, root: str) -> DataFrame:
     """Lines starting while another line of the same vendor and item still runs."""
     lines = _current_line_items(read_line_items(spark, root))
     return billing.overlapping_service_periods(_current(spark, root), lines)
+
+
+def invoice_payment_flags(spark: SparkSession, root: str, as_of: str = DEFAULT_PAYMENTS_AS_OF) -> DataFrame:
+    """Invoices that are unpaid, overdue or paid twice on a day."""
+    return payments.invoice_payment_flags(read_invoices(spark, root), read_payments(spark, root), as_of)
+
+
+def vendor_payables_aging(spark: SparkSession, root: str, as_of: str = DEFAULT_PAYMENTS_AS_OF) -> DataFrame:
+    """What is still owed to each vendor, by how long it has been overdue."""
+    return payments.vendor_payables_aging(read_invoices(spark, root), read_payments(spark, root), as_of)
+
+
+def monthly_expense_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """Each vendor's expense per month, future months included."""
+    return payments.monthly_expense_schedule(current_invoices(spark, root), current_line_items(spark, root))

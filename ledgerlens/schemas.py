@@ -4,6 +4,7 @@ from pyspark.sql.types import (
     DateType,
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -68,6 +69,15 @@ CSV_LINES_SCHEMA = StructType(
     ]
 )
 
+PAYMENT_SCHEMA = StructType(
+    [
+        StructField("payment_id", LongType()),
+        StructField("invoice_id", StringType()),
+        StructField("paid_at", TimestampType()),
+        StructField("paid_amount", DoubleType()),
+    ]
+)
+
 ALERT_SCHEMA = StructType(
     [
         StructField("alert_id", StringType()),

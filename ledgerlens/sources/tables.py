@@ -7,7 +7,7 @@ filter pushdown into the scan are left to Catalyst.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.schemas import CSV_LINES_SCHEMA, INVOICE_FEED_SCHEMA, LINE_ITEM_FEED_SCHEMA
+from ledgerlens.schemas import CSV_LINES_SCHEMA, INVOICE_FEED_SCHEMA, LINE_ITEM_FEED_SCHEMA, PAYMENT_SCHEMA
 
 
 def table_path(root: str, name: str) -> str:
@@ -38,3 +38,8 @@ def read_invoice_csv_lines(spark: SparkSession, root: str) -> DataFrame:
 def read_line_item_csv_lines(spark: SparkSession, root: str) -> DataFrame:
     """Raw line-item CSV drops, one row per physical line."""
     return _read(spark, root, "line_item_csv_lines", CSV_LINES_SCHEMA)
+
+
+def read_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payments made on invoices; some rows are exact copies."""
+    return _read(spark, root, "payments", PAYMENT_SCHEMA)

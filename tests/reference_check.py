@@ -8,7 +8,7 @@ import duckdb
 
 from ledgerlens.operators.sql import reference_sql
 
-TABLES = ("invoices", "line_items", "invoice_csv_lines", "line_item_csv_lines")
+TABLES = ("invoices", "line_items", "invoice_csv_lines", "line_item_csv_lines", "payments")
 
 
 def _norm(v):

@@ -84,12 +84,22 @@ def signatures(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     return np.concatenate(found)
 
 
-def sketch(shingles: np.ndarray) -> list[int]:
+def sketch(shingles: np.ndarray, bits: int = SKETCH_BITS) -> list[int]:
     """Parity of the number of elements per hash slot: each difference flips one bit at most."""
-    counts = np.bincount((mix(shingles + np.uint64(99)) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS)
+    counts = np.bincount((mix(shingles + np.uint64(99)) % np.uint64(bits)).astype(np.int64), minlength=bits)
     return np.packbits((counts & 1).astype(np.uint8)).view(np.int64).tolist()
 
 
+def fine_sketches(shingles: np.ndarray) -> tuple[list[int], list[int]]:
+    """Two sketches that grow with the set: of the next power of two in bits, and of twice that.
+
+    The fixed sketch fills up on long texts. Sets similar enough for a link differ so little in size
+    that the finer sketch of the larger one is as long as one of the two of the smaller one.
+    """
+    bits = 1 << max(len(shingles) - 1, 63).bit_length()
+    return sketch(shingles, bits), sketch(shingles, 2 * bits)
+
+
 def _set_hash(shingles: np.ndarray) -> int:
     return int(mix(shingles.sum(dtype=np.uint64, keepdims=True))[0]) if len(shingles) else 0
 
@@ -142,8 +152,11 @@ def _signature_rows(percent: int, width: int):
     return rows
 
 
+SET_COLUMNS = ["doc", "body", "fine", "finer", "shingles"]
+
+
 def _set_rows(width: int):
-    """A mapInArrow function from (doc, text) to the document's set and its hash."""
+    """A mapInArrow function from (doc, text) to the document's set, its hash and fine sketches."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -152,7 +165,8 @@ def _set_rows(width: int):
                 sets = [shingle_set(t, width) for t in part.column(1).cast(pa.binary()).to_pylist()]
                 hashes = np.array([_set_hash(s) for s in sets], dtype=np.uint64).view(np.int64)
                 shingles = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(hashes), shingles], names=["doc", "body", "shingles"])
+                fine = [pa.array(f, pa.list_(pa.int64())) for f in zip(*map(fine_sketches, sets), strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(hashes), *fine, shingles], names=SET_COLUMNS)
 
     return rows
 
@@ -198,6 +212,11 @@ def _members(bucket: pa.Table) -> list[np.ndarray]:
     return [bucket.column(c).to_numpy() for c in ("sig", "doc", "component", "size")] + [flat]
 
 
+def _differing(left, right):
+    """Number of bits in which two sketches of equal length differ."""
+    return F.aggregate(F.zip_with(left, right, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+
+
 class NearDuplicates:
     """The join over one documents table; see :func:`near_duplicate_groups`."""
 
@@ -222,15 +241,26 @@ class NearDuplicates:
         pairs = stage(pairs.distinct(), "near_duplicates")
         needed = pairs.select(F.col("a").alias("doc")).unionByName(pairs.select(F.col("b").alias("doc"))).distinct()
         texts = self.texts.join(needed, "doc", "left_semi")
-        found = texts.mapInArrow(_set_rows(self.width), "doc long, body long, shingles array<long>")
+        found = texts.mapInArrow(_set_rows(self.width), "doc long, body long, fine array<long>, finer array<long>, shingles array<long>")
         found = found.join(self.sets().select("doc", "body"), ["doc", "body"], "left_semi").dropDuplicates(["doc"])
-        found = stage(found, "near_duplicates")
+        found = stage(found.withColumn("size", F.size("shingles")), "near_duplicates")
+        pairs = stage(self.plausible(pairs, found), "near_duplicates")
         a = found.select(F.col("doc").alias("a"), F.col("shingles").alias("left"))
         b = found.select(F.col("doc").alias("b"), F.col("shingles").alias("right"))
         common = F.size(F.array_intersect("left", "right"))
         union = F.size("left") + F.size("right") - common
         return stage(pairs.join(a, "a").join(b, "b").where(100 * common >= self.percent * union).select("a", "b"), "near_duplicates")
 
+    def plausible(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """The ``pairs`` whose fine sketches allow a link, so that few whole sets are sent to meet."""
+        for end in ("a", "b"):
+            pairs = pairs.join(sets.select(F.col("doc").alias(end), F.struct("size", "fine", "finer").alias(f"of_{end}")), end)
+        long, short = F.greatest("of_a", "of_b"), F.least("of_a", "of_b")
+        both = pairs.select("a", "b", long.alias("long"), short.alias("short"))
+        matching = F.when(F.size("long.fine") == F.size("short.fine"), F.col("short.fine")).otherwise(F.col("short.finer"))
+        few = _differing("long.fine", matching) * (100 + self.percent) <= (F.col("long.size") + F.col("short.size")) * (100 - self.percent)
+        return both.where(F.coalesce(few, F.lit(True))).select("a", "b")
+
     def first_links(self, sets: DataFrame) -> DataFrame:
         """Links between documents and the first document of each of their buckets."""
         pairs = self.met.where("bits is null").select("doc", "leader").distinct()
@@ -238,10 +268,9 @@ class NearDuplicates:
         for end, name in (("doc", "a"), ("leader", "b")):
             own = sets.select(F.col("doc").alias(end), F.struct("same", "size", "bits").alias(name))
             ends = ends.join(own, end)
-        differing = F.aggregate(F.zip_with("a.bits", "b.bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
         small, large = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
         ends = ends.where((F.col("a.same") != F.col("b.same")) & (self.percent * large <= 100 * small))
-        ends = ends.where(differing * (100 + self.percent) <= (small + large) * (100 - self.percent))
+        ends = ends.where(_differing("a.bits", "b.bits") * (100 + self.percent) <= (small + large) * (100 - self.percent))
         return self.verified(ends.select(F.greatest("a.same", "b.same").alias("a"), F.least("a.same", "b.same").alias("b")))
 
     def other_links(self, sets: DataFrame, components: DataFrame) -> DataFrame:

@@ -199,3 +199,12 @@ def test_rates_bring_the_domains_to_their_targets(spark, documents, empty):
 
 def test_tokenizer_folder_is_set():
     assert os.path.exists(tokenizer_file())
+
+
+def test_near_duplicates_among_long_texts_around_a_power_of_two(spark):
+    words = [f"w{n}" for n in range(6000)]
+    alike = [" ".join(words[:2052]), " ".join(words[:2700]), " ".join(words[:2760])]
+    sharing = [" ".join(words[:60] + [f"{own}{n}" for n in range(2400)]) for own in "xyz"]
+    rows = list(enumerate([*alike, *sharing]))
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc"]: r["component"] for r in found} == {0: 0, 1: 0, 2: 0, 3: 3, 4: 4, 5: 5}

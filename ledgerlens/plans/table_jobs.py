@@ -2,8 +2,9 @@
 
 Each function takes a ``SparkSession`` and the directory holding the
 tables (``invoices``, ``line_items``, ``invoice_csv_lines``,
-``line_item_csv_lines``, one Parquet dataset each) and returns a lazy
-DataFrame. Nothing runs until the caller acts on the result.
+``line_item_csv_lines``, one Parquet dataset each) and returns a
+DataFrame. Reports are lazy; jobs that store tables write them at once, in a
+fresh folder under the shared one, and return what they stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from ledgerlens.operators.versions import current_invoices as _current_invoices
 from ledgerlens.operators.versions import RULE_COLUMNS
 from ledgerlens.operators.versions import current_line_items as _current_line_items
 from ledgerlens.plans import alert_table, csv_job, ingest
+from ledgerlens.schemas import INVOICE_FIELDS, LINE_ITEM_FIELDS
 from ledgerlens.session import run_folder
 from ledgerlens.sources import csv_drops
 from ledgerlens.sources.tables import (
@@ -273,13 +275,17 @@ def line_item_csv_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invoice_csv_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Status of every invoice CSV data line, with validated values for valid lines."""
-    return csv_drops.validate_invoice_lines(read_invoice_csv_lines(spark, root))
+    """Load the invoice drops into a table and a quarantine; the status of every data line."""
+    folder = run_folder(spark, "invoice_csv_validation")
+    classified = csv_drops.classify_invoice_lines(read_invoice_csv_lines(spark, root))
+    return ingest.store_validated(classified, INVOICE_FIELDS, f"{folder}/invoices", f"{folder}/quarantine")
 
 
 def line_item_csv_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Status of every line-item CSV data line, with validated values for valid lines."""
-    return csv_drops.validate_line_item_lines(read_line_item_csv_lines(spark, root))
+    """Load the line-item drops into a table and a quarantine; the status of every data line."""
+    folder = run_folder(spark, "line_item_csv_validation")
+    classified = csv_drops.classify_line_item_lines(read_line_item_csv_lines(spark, root))
+    return ingest.store_validated(classified, LINE_ITEM_FIELDS, f"{folder}/line_items", f"{folder}/quarantine")
 
 
 def csv_drop_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -291,12 +297,18 @@ def csv_drop_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def invoice_ingest_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The invoice table after merging the valid lines of the invoice drops."""
-    return ingest.invoice_ingest_upsert(read_invoices(spark, root), read_invoice_csv_lines(spark, root))
+    folder = run_folder(spark, "invoice_ingest_upsert")
+    stored, lines = read_invoices(spark, root), read_invoice_csv_lines(spark, root)
+    ingest.merge_invoice_drop(stored, lines, f"{folder}/invoices", f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/invoices")
 
 
 def line_item_ingest_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The line-item table after merging the valid lines of the line-item drops."""
-    return ingest.line_item_ingest_upsert(read_line_items(spark, root), read_line_item_csv_lines(spark, root))
+    folder = run_folder(spark, "line_item_ingest_upsert")
+    stored, lines = read_line_items(spark, root), read_line_item_csv_lines(spark, root)
+    ingest.merge_line_item_drop(stored, lines, f"{folder}/line_items", f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/line_items")
 
 
 def alert_table_write(spark: SparkSession, root: str) -> DataFrame:

@@ -49,12 +49,9 @@ def invoice_coverage_end(current: DataFrame, line_items: DataFrame, extra_column
 def invoice_line_items(current: DataFrame, current_lines: DataFrame) -> DataFrame:
     """Left join of current invoices to their current lines; invoices without lines kept once.
 
-    Built as an inner join plus the invoices without lines, not as one
-    outer join: adaptive execution can split a hot key on either side of an
-    inner join, but not on the inner side of an outer join, and one invoice
-    may carry a large share of all lines. Invoices without lines are found
-    against the *distinct* invoice ids of the lines, which partial
-    aggregation keeps free of hot keys.
+    Built as an inner join plus the invoices without lines, which are found
+    against the *distinct* invoice ids of the lines. All lines of one invoice
+    meet it in one task.
     """
     headers = current.select(
         "invoice_id", "invoice_date", "period_end_date", "total_amount", "canonical_vendor_id"

@@ -44,7 +44,7 @@ def test_feed_shares_the_invoice_shuffle(spark, data_dir):
     assert "ReusedExchange" in plan_text(df)
 
 
-def test_header_to_lines_join_keeps_hot_ids_splittable(spark, data_dir):
+def test_header_to_lines_listing_has_no_outer_join(spark, data_dir):
     text = plan_text(table_jobs.invoice_line_items(spark, f"{data_dir}/sf0.001"))
     assert "LeftOuter" not in text and "FullOuter" not in text
     assert "LeftAnti" in text

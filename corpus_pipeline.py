@@ -29,9 +29,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Fewer documents of the kinds that have more than their target share; none is repeated."""
+    """All clean documents, and fewer of the other kinds where they have more than their target share; none is repeated."""
     labels = mixing.domain_labels(spark.read.parquet(f"{folder}/labels.parquet"))
-    return mixing.mix(docs, labels, mixing.TARGETS, max_rate=1.0)
+    return mixing.mix(docs, labels, mixing.TARGETS, keep="clean")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

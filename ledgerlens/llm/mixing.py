@@ -114,25 +114,37 @@ def mixing_rates(
     targets: dict[str, float],
     max_rate: float | None = None,
     total_words: float | None = None,
+    keep: str | None = None,
 ) -> DataFrame:
     """``doc_id``, ``body``, ``n_words``, a membership per domain (``in_<domain>``) and ``rate``.
 
     ``targets`` gives each domain's share of ``total_words`` (all words of the documents by
     default). No rate is over ``max_rate``. Where the targets can't all be met, the rates come as
     near as such rates can. Equal rows of ``documents`` give one row.
+
+    With ``keep``, every document that is in that domain at least as likely as in any other has
+    rate 1. The total then follows from the words of that domain in these documents, and the other
+    targets are upper bounds: no rate is over 1, and a domain below its target stays whole.
     """
     domains = list(targets)
     members = stage(domain_memberships(documents, labels, domains), "mixing")
     weight = F.col("n_words") * F.col("copies")
-    mass = members.agg(F.sum(weight), *[F.sum(weight * F.col("member")[k]) for k in range(len(domains))]).first()
+    kept = F.lit(False) if keep is None else F.col("member")[domains.index(keep)] >= F.array_max("member")
+    sums = [F.sum(weight * F.col("member")[k]) for k in range(len(domains))]
+    mass = members.agg(F.sum(weight), *sums).first()
     words = total_words or float(mass[0] or 0)
+    if keep is not None and not total_words:
+        main = members.where(kept).agg(sums[domains.index(keep)]).first()[0]
+        words = float(main or 0) * sum(targets.values()) / targets[keep] or words
     aims = [targets[d] / sum(targets.values()) * words for d in domains]
     residuals: list[list[float]] = []
     last = None
     for _ in range(STEPS if mass[0] else 0):
-        rate = _rate(residuals, max_rate)
+        rate = F.when(kept, 1.0).otherwise(_rate(residuals, max_rate))
         now = members.select(weight.alias("w"), "member", rate.alias("rate"))
         got = now.agg(*[F.sum(F.col("w") * F.col("rate") * F.col("member")[k]) for k in range(len(domains))]).first()
+        if keep is not None:
+            got = [a if d == keep else max(g, a) for d, g, a in zip(domains, got, aims, strict=True)]
         off = [(g - a) / max(m, 1e-9) for g, a, m in zip(got, aims, mass[1:], strict=True)]
         error = max(abs(g - a) for g, a in zip(got, aims, strict=True)) / words
         if error < TOLERANCE or (last is not None and max(abs(g - b) for g, b in zip(got, last, strict=True)) < TOLERANCE / 10 * words):
@@ -140,12 +152,14 @@ def mixing_rates(
         residuals.append(off)
         last = got
     columns = [F.col("member")[k].alias(f"in_{d}") for k, d in enumerate(domains)]
-    return members.select("doc_id", "body", "n_words", *columns, _rate(residuals, max_rate).alias("rate"))
+    return members.select("doc_id", "body", "n_words", *columns, F.when(kept, 1.0).otherwise(_rate(residuals, max_rate)).alias("rate"))
 
 
-def mix(documents: DataFrame, labels: DataFrame, targets: dict[str, float], max_rate: float | None = None) -> DataFrame:
+def mix(
+    documents: DataFrame, labels: DataFrame, targets: dict[str, float], max_rate: float | None = None, keep: str | None = None
+) -> DataFrame:
     """``documents`` with each row as often as its rate says, fractions decided by a hash of its id and text."""
-    rates = mixing_rates(documents, labels, targets, max_rate)
+    rates = mixing_rates(documents, labels, targets, max_rate, keep=keep)
     chance = (F.xxhash64("doc_id", "body", F.lit("mix")) % 1_000_000 + 1_000_000) % 1_000_000 / 1_000_000
     copies = rates.select(F.col("doc_id").alias("id"), F.col("body").alias("text_hash"), F.floor(F.col("rate") + chance).cast("int").alias("times"))
     rows = documents.select(F.struct(*documents.columns).alias("row"), "doc_id", F.xxhash64("text").alias("body"))

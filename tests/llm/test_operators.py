@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlens.llm import language_model, licenses, line_dedup, mixing, near_duplicates, nearest, packing, quality, repeated_passages, toxicity
 from ledgerlens.llm.queries import tokenizer_file
 
@@ -197,6 +198,17 @@ def test_rates_bring_the_domains_to_their_targets(spark, documents, empty):
     assert mixing.mix(empty, labels, {"a": 1.0, "b": 1.0}).count() == 0
 
 
+@pytest.mark.parametrize("toxic", [2, 100])
+def test_mixing_stage_keeps_all_clean_documents(spark, tmp_path, toxic):
+    rows = [(i, ("bad awful " if i < toxic else "good fine ") * 10 + str(i)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < toxic), 1) for i in range(400)], "doc_id long, toxic int, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    left = {r.doc_id for r in corpus_pipeline.mix_to_targets(spark, table, str(tmp_path)).collect()}
+    assert left >= set(range(toxic, 400))
+    assert len(left) == 400 if toxic == 2 else len(left) < 320
+
+
 def test_tokenizer_folder_is_set():
     assert os.path.exists(tokenizer_file())
 

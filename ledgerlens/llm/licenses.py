@@ -1,7 +1,8 @@
 """Find licence notices in documents by an exact set-similarity join with templates.
 
-A text block (a line) matches a template if it has at least a given share of the template's
-distinct words. All words of the templates get one global order, rarest in the corpus first.
+A text block matches a template if it has at least a given share of the template's distinct
+words. Blocks are the lines, and, for notices wrapped over lines, every run of as many words as
+the template has that goes past the end of a line. All words of the templates get one global order, rarest in the corpus first.
 A block and a template that match must then share a word among the first few of the template,
 so only those few are looked up; lengths and positions rule out most of what they find.
 """
@@ -65,30 +66,55 @@ def phrase_places(documents: DataFrame, phrases: tuple[tuple[str, str], ...] = P
     )
 
 
+def _wrapped_matches(documents: DataFrame, templates_by_word: DataFrame, prefixes: list[str], longest: int) -> DataFrame:
+    """Runs of words over the end of a line that match a template, each as long as the template.
+
+    Only the surroundings of a word that a match must have are looked at: the ``longest`` - 1 words
+    before it and after it.
+    """
+    lines = F.transform(F.split("text", "\n"), words)
+    numbers = F.transform(lines, lambda line, k: F.array_repeat(k, F.size(line)))
+    sought = ", ".join(f"'{w}'" for w in prefixes)
+    places = F.expr(f"filter(transform(words, (w, i) -> if(w in ({sought}), i, -1)), i -> i >= 0)")
+    split = documents.select("doc_id", F.flatten(lines).alias("words"), F.flatten(numbers).alias("lines")).withColumn("places", places)
+    first = f"greatest(i - {longest - 1}, 0)"
+    part = lambda name: f"slice({name}, {first} + 1, i - {first} + {longest})"
+    around = f"transform(places, i -> struct(words[i] as word, i - {first} as at, {part('words')} as near, {part('lines')} as lines))"
+    found = split.select("doc_id", F.expr(f"inline({around})")).where("lines[0] < element_at(lines, -1)")
+    pairs = found.join(templates_by_word, "word").where("size(near) >= length and size(array_intersect(near, tokens)) >= least")
+    starts = "sequence(greatest(at - length + 1, 0), least(at, size(near) - length))"
+    shared = "size(array_intersect(slice(near, s + 1, length), tokens))"
+    runs = f"transform({starts}, s -> struct(lines[s] as block, lines[s + length - 1] as last, {shared} as n))"
+    runs = pairs.select("doc_id", "label", "least", F.size("tokens").alias("size"), F.expr(f"inline({runs})"))
+    share = (F.col("n") / F.col("size")).alias("share")
+    return runs.where("block < last and n >= least").select("doc_id", "block", F.lit(True).alias("wrapped"), "label", share)
+
+
 def template_matches(
     documents: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, containment: float = CONTAINMENT
 ) -> DataFrame:
-    """``doc_id``, ``block`` (line number from 0), ``share`` and ``label`` of every matching block.
+    """``doc_id``, ``block`` (number of its first line, from 0), ``share`` and ``label`` of every matching block.
 
     ``share`` is the part of the template's distinct words that the block has. Of the templates
-    that a block matches, the label of the best counts, or of all that are equally good. Rows of
-    one doc_id (null included) count together.
+    that a line matches, the label of the best counts, or of all that are equally good; so too for
+    the runs of words that start in a line and end in a later one. Rows of one doc_id (null
+    included) count together.
     """
     spark = documents.sparkSession
-    sets = [(label, sorted(set(_split(text)))) for label, text in templates]
-    vocabulary = sorted({w for _, s in sets for w in s})
+    sets = [(label, len(_split(text)), sorted(set(_split(text)))) for label, text in templates]
+    vocabulary = sorted({w for _, _, s in sets for w in s})
     present = documents.select(F.explode(F.array_intersect(words(F.col("text")), _strings(vocabulary))).alias("word"))
     counts = {r.word: r["count"] for r in present.groupBy("word").count().collect()}  # a row per template word
     order = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
     rank = {w: k for k, w in enumerate(order)}
     index = []
-    for number, (label, tokens) in enumerate(sets):
+    for number, (label, length, tokens) in enumerate(sets):
         tokens = sorted(tokens, key=rank.__getitem__)
         least = math.ceil(containment * len(tokens) - 1e-9)
         for at, word in enumerate(tokens[: len(tokens) - least + 1]):
-            index.append((number, label, tokens, least, at, word))
+            index.append((number, label, length, tokens, least, at, word))
     prefixes = sorted({row[-1] for row in index})
-    schema = "template int, label string, tokens array<string>, least int, t_at int, word string"
+    schema = "template int, label string, length int, tokens array<string>, least int, t_at int, word string"
     templates_by_word = F.broadcast(spark.createDataFrame(index, schema))
 
     likely = documents.where(F.arrays_overlap(words(F.col("text")), _strings(prefixes)))
@@ -98,10 +124,11 @@ def template_matches(
     pairs = pairs.where("size(found) >= least and least(size(found) - at, size(tokens) - t_at) + least(at, t_at) >= least")
     share = F.size(F.array_intersect("found", "tokens")) / F.size("tokens")
     pairs = pairs.select("doc_id", "block", "template", "label", share.alias("share"), "least", F.size("tokens").alias("size"))
-    matches = pairs.where("round(share * size) >= least")
-    found = matches.groupBy("doc_id", "block").agg(F.max("share").alias("share"), F.collect_set(F.struct("share", "label")).alias("all"))
+    matches = pairs.where("round(share * size) >= least").select("doc_id", "block", F.lit(False).alias("wrapped"), "label", "share")
+    matches = matches.unionByName(_wrapped_matches(likely, templates_by_word, prefixes, max(length for _, length, _ in sets)))
+    found = matches.groupBy("doc_id", "block", "wrapped").agg(F.max("share").alias("share"), F.collect_set(F.struct("share", "label")).alias("all"))
     best = F.filter("all", lambda m: m.share == F.col("share"))
-    return found.select("doc_id", "block", "share", F.explode(F.transform(best, lambda m: m.label)).alias("label"))
+    return found.select("doc_id", "block", "share", F.explode(F.transform(best, lambda m: m.label)).alias("label")).distinct()
 
 
 def license_report(documents: DataFrame) -> DataFrame:

@@ -144,6 +144,16 @@ def test_licence_phrases_and_notices(documents, texts, empty):
     assert licenses.license_report(empty).count() == 0
 
 
+def test_licence_notices_wrapped_over_lines(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
+    narrow = "before\n# Permission is hereby granted,\n# free of charge, to any\n#\n# person obtaining a copy\n# of this software"
+    apart = "Redistribution and use in source\n" + "other words stand here\n" * 9 + "binary forms with or without modification are permitted"
+    table = spark.createDataFrame([(1, bsd), (2, narrow), (3, apart), (4, "use\n\nbinary"), (5, None)], "doc_id long, text string")
+    found = {r.doc_id: (r.labels, r.share) for r in licenses.license_report(table).collect()}
+    assert found == {1: (["bsd"], 1.0), 2: (["mit"], 1.0), 3: ([], 0.0), 4: ([], 0.0), 5: ([], 0.0)}
+    assert {(r.doc_id, r.block) for r in licenses.template_matches(table).collect()} >= {(1, 0), (2, 1)}
+
+
 def test_unigram_scores_and_cheaper_spelling(documents, texts, empty):
     training = documents.doc_id % 2 == 0
     counts = Counter(w for i, t in enumerate(texts) if i % 2 == 0 for w in [*low_words(t), "\n"])

@@ -9,17 +9,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-LARGEST = 1e13
+#: Cents from here on don't fit into a bigint.
+TOO_LARGE = 2.0**63
 
 
 def to_cents(amount: Column) -> Column:
     """Whole cents of a double amount, rounded half away from zero.
 
-    NULL for NULL, NaN and infinite amounts and for those of ``LARGEST`` or more, which
-    are no money but typing errors, so they drop out of sums and can't overflow them.
+    NULL for NULL, NaN and infinite amounts and for those whose cents don't fit into a bigint.
     """
-    usable = amount.isNotNull() & ~F.isnan(amount) & (F.abs(amount) < F.lit(LARGEST))
-    return F.when(usable, F.round(amount * F.lit(100.0), 0).cast("bigint"))
+    cents = amount * F.lit(100.0)
+    usable = amount.isNotNull() & ~F.isnan(amount) & (F.abs(cents) < F.lit(TOO_LARGE))
+    return F.when(usable, F.round(cents, 0).cast("bigint"))
+
+
+def exact_sum(cents: Column) -> Column:
+    """Sum of bigint or exact cents as ``decimal(38,0)``, which large amounts can't overflow."""
+    return F.sum(cents.cast("decimal(28,0)"))
+
+
+def as_bigint(cents: Column) -> Column:
+    """Exact cents as the bigint of a result column; NULL if they don't fit."""
+    return cents.try_cast("bigint")
 
 
 def cents_text(cents: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.money import to_cents
+from ledgerlens.functions.money import as_bigint, exact_sum, to_cents
 from ledgerlens.operators.versions import latest_version
 
 VENDOR = "canonical_vendor_id"
@@ -15,7 +15,7 @@ def _by_end_of(column: str, day: str) -> Column:
 
 
 def invoice_balances(invoices: DataFrame, payments: DataFrame, as_of: str) -> DataFrame:
-    """Total, paid and open cents of every invoice with a finite total, as known on ``as_of``.
+    """Total, paid and open cents of every invoice with a finite total, as known on ``as_of``; the last two are exact decimals.
 
     ``repeats`` says that two payments of the invoice have the same positive amount. Payments are
     counted per invoice and amount first, so an invoice paid in very many parts stays small.
@@ -26,7 +26,7 @@ def invoice_balances(invoices: DataFrame, payments: DataFrame, as_of: str) -> Da
     amounts = made.select("invoice_id", to_cents(F.col("paid_amount")).alias("cents")).where("invoice_id is not null and cents is not null")
     per_amount = amounts.groupBy("invoice_id", "cents").agg(F.count("*").alias("n"))
     paid = per_amount.groupBy("invoice_id").agg(
-        F.sum(F.col("cents") * F.col("n")).alias("paid"), F.max((F.col("cents") > 0) & (F.col("n") > 1)).alias("repeats")
+        exact_sum(F.col("cents").cast("decimal(19,0)") * F.col("n")).alias("paid"), F.max((F.col("cents") > 0) & (F.col("n") > 1)).alias("repeats")
     )
     total = current.withColumn("total_cents", to_cents(F.col("total_amount"))).where("total_cents is not null")
     return total.join(paid, "invoice_id", "left").select(
@@ -48,7 +48,8 @@ def invoice_payment_flags(invoices: DataFrame, payments: DataFrame, as_of: str)
         "double_paid": (F.col("open_cents") < 0) & F.col("repeats"),
     }
     flagged = invoice_balances(invoices, payments, as_of).where("total_cents > 0").withColumns(flags)
-    return flagged.where("unpaid or overdue or double_paid").drop("repeats")
+    whole = {name: as_bigint(F.col(name)) for name in ("paid_cents", "open_cents")}
+    return flagged.where("unpaid or overdue or double_paid").drop("repeats").withColumns(whole)
 
 
 def vendor_payables_aging(invoices: DataFrame, payments: DataFrame, as_of: str) -> DataFrame:
@@ -63,8 +64,8 @@ def vendor_payables_aging(invoices: DataFrame, payments: DataFrame, as_of: str)
         "overdue_over_90_cents": late > 90,
         "no_due_date_cents": F.col("due_date").isNull(),
     }
-    split = [F.sum(F.when(holds, F.col("open_cents")).otherwise(0)).alias(name) for name, holds in parts.items()]
-    return balances.groupBy(VENDOR).agg(F.count("*").alias("open_invoices"), F.sum("open_cents").alias("open_cents"), *split)
+    split = [as_bigint(exact_sum(F.when(holds, F.col("open_cents")).otherwise(0))).alias(name) for name, holds in parts.items()]
+    return balances.groupBy(VENDOR).agg(F.count("*").alias("open_invoices"), as_bigint(exact_sum(F.col("open_cents"))).alias("open_cents"), *split)
 
 
 def monthly_expense_schedule(current: DataFrame, current_lines: DataFrame) -> DataFrame:
@@ -95,4 +96,4 @@ def monthly_expense_schedule(current: DataFrame, current_lines: DataFrame) -> Da
         return (F.signum("cents").cast("bigint") * whole.cast("bigint")).cast("bigint")
 
     share = used(F.add_months("month", 1)) - used(F.col("month"))
-    return spread.groupBy(VENDOR, "month").agg(F.sum(share).alias("expense_cents"))
+    return spread.groupBy(VENDOR, "month").agg(as_bigint(exact_sum(share)).alias("expense_cents"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import month_index, month_start, utc_date
-from ledgerlens.functions.money import to_cents
+from ledgerlens.functions.money import as_bigint, exact_sum, to_cents
 from ledgerlens.operators import cadence, coverage
 from ledgerlens.schemas import INVOICE_FIELDS, MISSING_MONTHLY
 
@@ -33,7 +33,7 @@ def vendor_activity_summary(current: DataFrame) -> DataFrame:
         F.min("invoice_date").alias("first_invoice_date"),
         F.max("invoice_date").alias("last_invoice_date"),
         F.count(F.lit(1)).alias("invoice_count"),
-        F.coalesce(F.sum(to_cents(F.col("total_amount"))), F.lit(0)).cast("bigint").alias("total_spend_cents"),
+        as_bigint(F.coalesce(exact_sum(to_cents(F.col("total_amount"))), F.lit(0))).alias("total_spend_cents"),
     )
     gaps = cadence.vendor_days(current).groupBy(VENDOR).agg(
         F.max(F.datediff("invoice_date", "previous_day")).alias("longest_day_gap")
@@ -202,7 +202,7 @@ def vendor_accrual_exposure(current: DataFrame, line_items: DataFrame, days: int
     flagged = cov.where(F.col("days_ahead") > days)
     return flagged.groupBy(VENDOR).agg(
         F.count(F.lit(1)).alias("accrual_invoices"),
-        F.coalesce(F.sum(to_cents(F.col("total_amount"))), F.lit(0)).cast("bigint").alias("accrual_cents"),
+        as_bigint(F.coalesce(exact_sum(to_cents(F.col("total_amount"))), F.lit(0))).alias("accrual_cents"),
         F.max("end_date").alias("latest_end_date"),
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.alerts import iso_date
-from ledgerlens.functions.money import cents_text
+from ledgerlens.functions.money import as_bigint, cents_text
 from ledgerlens.operators import cadence, coverage, spend
 from ledgerlens.schemas import (
     ACCRUAL,
@@ -94,7 +94,7 @@ def spend_spike_alerts(current: DataFrame, baseline: str = "trailing", days: int
     ``baseline="all_history"`` averages all of the vendor's months, later
     ones included.
     """
-    monthly = spend.vendor_monthly_spend(current)
+    monthly = spend.exact_monthly_spend(current)
     if baseline == "trailing":
         frame = spend.with_trailing_baseline(monthly, days)
     elif baseline == "all_history":
@@ -131,10 +131,10 @@ def spend_spike_alerts(current: DataFrame, baseline: str = "trailing", days: int
         VENDOR,
         "invoice_year",
         "invoice_month",
-        "spend_cents",
+        as_bigint(F.col("spend_cents")).alias("spend_cents"),
         "baseline_cents",
-        "excess_cents",
-        "percent",
+        as_bigint(F.col("excess_cents")).alias("excess_cents"),
+        as_bigint(F.col("percent")).alias("percent"),
     )
 
 

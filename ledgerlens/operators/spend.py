@@ -13,7 +13,7 @@ per vendor-year, so a hot vendor cannot overload a task.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.money import to_cents
+from ledgerlens.functions.money import as_bigint, exact_sum, to_cents
 
 VENDOR = "canonical_vendor_id"
 EXACT = "decimal(38,0)"
@@ -31,8 +31,8 @@ def priced_invoices(current: DataFrame) -> DataFrame:
     ).where(F.col("cents").isNotNull())
 
 
-def vendor_monthly_spend(current: DataFrame) -> DataFrame:
-    """Spend in cents, invoice count and last invoice date per vendor and calendar month."""
+def exact_monthly_spend(current: DataFrame) -> DataFrame:
+    """As ``vendor_monthly_spend``, with ``spend_cents`` as ``decimal(38,0)`` to reckon with."""
     return (
         priced_invoices(current)
         .groupBy(
@@ -41,16 +41,21 @@ def vendor_monthly_spend(current: DataFrame) -> DataFrame:
             F.month("invoice_date").alias("invoice_month"),
         )
         .agg(
-            F.sum("cents").alias("spend_cents"),
+            exact_sum(F.col("cents")).alias("spend_cents"),
             F.count(F.lit(1)).alias("invoice_count"),
             F.max("invoice_date").alias("last_date"),
         )
     )
 
 
+def vendor_monthly_spend(current: DataFrame) -> DataFrame:
+    """Spend in cents, invoice count and last invoice date per vendor and calendar month."""
+    return exact_monthly_spend(current).withColumn("spend_cents", as_bigint(F.col("spend_cents")))
+
+
 def _with_frame(monthly: DataFrame, window: Window) -> DataFrame:
     return (
-        monthly.withColumn("frame_total_cents", F.sum("spend_cents").over(window))
+        monthly.withColumn("frame_total_cents", exact_sum(F.col("spend_cents")).over(window))
         .withColumn("months_in_frame", F.count(F.lit(1)).over(window))
         .withColumn(
             "baseline_cents",
@@ -76,11 +81,11 @@ def with_all_history_baseline(monthly: DataFrame) -> DataFrame:
 
 def trailing_spend_average(current: DataFrame, days: int = 365) -> DataFrame:
     """Each vendor-month's spend with the trailing 365-day baseline."""
-    return with_trailing_baseline(vendor_monthly_spend(current), days).select(
+    return with_trailing_baseline(exact_monthly_spend(current), days).select(
         VENDOR,
         "invoice_year",
         "invoice_month",
-        "spend_cents",
+        as_bigint(F.col("spend_cents")).alias("spend_cents"),
         "last_date",
         "months_in_frame",
         "baseline_cents",
@@ -89,11 +94,11 @@ def trailing_spend_average(current: DataFrame, days: int = 365) -> DataFrame:
 
 def all_history_spend_average(current: DataFrame) -> DataFrame:
     """Each vendor-month's spend with the vendor's all-history baseline."""
-    return with_all_history_baseline(vendor_monthly_spend(current)).select(
+    return with_all_history_baseline(exact_monthly_spend(current)).select(
         VENDOR,
         "invoice_year",
         "invoice_month",
-        "spend_cents",
+        as_bigint(F.col("spend_cents")).alias("spend_cents"),
         "last_date",
         "months_in_frame",
         "baseline_cents",
@@ -130,31 +135,31 @@ def fires(spend: Column, total: Column, count: Column) -> Column:
 
 def floor_div(a: Column, b: Column) -> Column:
     """Exact floor division of integers (``b`` > 0)."""
-    return F.call_function("div", a - F.pmod(a, b), b)
+    return ((a - F.pmod(a, b)) / b).cast(EXACT)
 
 
 def excess_cents(spend: Column, total: Column, count: Column) -> Column:
     """``spend - total / count`` in cents, rounded half up."""
     s, t, n = spend.cast(EXACT), total.cast(EXACT), count.cast(EXACT)
-    return floor_div(F.lit(2) * (s * n - t) + n, F.lit(2) * n).cast("bigint")
+    return floor_div(F.lit(2) * (s * n - t) + n, F.lit(2) * n)
 
 
 def percent_over(spend: Column, total: Column, count: Column) -> Column:
     """``100 * (spend - baseline) / baseline`` rounded half up; NULL when the baseline is not positive."""
     s, t, n = spend.cast(EXACT), total.cast(EXACT), count.cast(EXACT)
-    return F.when(t > 0, floor_div(F.lit(200) * (s * n - t) + t, F.lit(2) * t).cast("bigint"))
+    return F.when(t > 0, floor_div(F.lit(200) * (s * n - t) + t, F.lit(2) * t))
 
 
 def spend_tier_flags(current: DataFrame) -> DataFrame:
     """Every vendor-month with its tier, the tier's multiple and whether it fires."""
-    frame = with_trailing_baseline(vendor_monthly_spend(current))
+    frame = with_trailing_baseline(exact_monthly_spend(current))
     spend = F.col("spend_cents")
     k = doubled_multiple(spend)
     return frame.select(
         VENDOR,
         "invoice_year",
         "invoice_month",
-        "spend_cents",
+        as_bigint(F.col("spend_cents")).alias("spend_cents"),
         "baseline_cents",
         tier_name(spend).alias("tier"),
         (k.cast("double") / F.lit(2.0)).alias("multiple"),

@@ -4,6 +4,7 @@ Every line here is made up for the test.
 """
 
 from ledgerlens.functions.money import to_cents
+from ledgerlens.operators import reports, spend
 from ledgerlens.plans.csv_job import read_feed_csv, write_feed_csv
 from ledgerlens.plans.ingest import merge_invoice_drop
 from ledgerlens.schemas import ALERT_SCHEMA
@@ -31,6 +32,15 @@ def test_huge_amounts_count_as_unknown(spark):
     assert [r[0] for r in rows.select(to_cents(rows.amount)).collect()] == [None, None, 1235, None]
 
 
+def test_large_amounts_count_and_cannot_overflow_sums(spark):
+    table = invoices(spark, [("a", "v", "2025-01-01", 9e16), ("b", "v", "2025-02-01", 9e16), ("c", "w", "2025-01-01", 2e13)])
+    spent = {(r.canonical_vendor_id, r.invoice_month): r.spend_cents for r in spend.vendor_monthly_spend(table).collect()}
+    assert spent == {("v", 1): 9 * 10**18, ("v", 2): 9 * 10**18, ("w", 1): 2 * 10**15}
+    assert {r.baseline_cents for r in spend.all_history_spend_average(table).collect()} == {9e18, 2e15}
+    totals = {r.canonical_vendor_id: r.total_spend_cents for r in reports.vendor_activity_summary(table).collect()}
+    assert totals == {"v": None, "w": 2 * 10**15}
+
+
 def test_quotes_around_a_carriage_return_go(spark):
     scanned = csv_drops.scan_invoice_lines(lines(spark, [HEADER, 'i1,2025-06-01,,,,5,"a\rb"']))
     assert scanned.first().canonical_vendor_id == "a\rb"

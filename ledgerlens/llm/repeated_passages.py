@@ -5,7 +5,7 @@ the one whose next few words have the smallest hash. The choice depends on the w
 passage of ``MIN_WORDS`` words has the same chosen positions wherever it stands, the first of
 them early enough that ``COMMON`` words of the passage follow. The suffixes are ordered by the hash
 of these words; neighbours with equal hashes are the start of a match, which is then extended
-word by word to the left and to the right.
+to the left and to the right as far as any other document with these words goes on alike.
 """
 
 from collections.abc import Iterator
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerlens.llm.staging import stage
-from ledgerlens.llm.wordhash import LOWER, run_hashes, word_hashes, word_spans
+from ledgerlens.llm.wordhash import LOWER, mix, run_hashes, word_hashes, word_spans
 
 #: Shared passages of at least so many words are always found.
 MIN_WORDS = 50
@@ -54,15 +54,21 @@ def _suffix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _context_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From (doc, body, text, places) to the words around each place, nearest first."""
+    """From (doc, body, text, places) to hashes of each place's suffix with 1 to ``STEP`` more words before or after it."""
     for batch in batches:
         for row in range(batch.num_rows):
             doc, body, text, places = (batch.column(c)[row].as_py() for c in range(4))
-            words = word_hashes(text.encode()).view(np.int64)
-            before = [words[max(0, at - STEP) : at][::-1] for at in places]
-            after = [words[at + COMMON : at + COMMON + STEP] for at in places]
-            columns = [pa.array([doc] * len(places)), pa.array([body] * len(places)), pa.array(places, pa.int32())]
-            columns += [pa.array(side, pa.list_(pa.int64())) for side in (before, after)]
+            words, at = word_hashes(text.encode()), np.array(places, np.int64)
+            starts, sides = run_hashes(words, COMMON)[at], []
+            for side, (near, way, room) in enumerate(((at - 1, -1, at), (at + COMMON, 1, len(words) - COMMON - at))):
+                total, grown, room = starts + np.uint64(side), [], np.minimum(room, STEP)
+                for k in range(STEP):
+                    total = mix(total + words[np.clip(near + way * k, 0, len(words) - 1)])
+                    grown.append(total)
+                there = np.stack(grown, axis=1)[np.arange(STEP) < room[:, None]]
+                cuts = pa.array(np.concatenate(([0], np.cumsum(room))), pa.int32())
+                sides.append(pa.ListArray.from_arrays(cuts, pa.array(there.view(np.int64))))
+            columns = [pa.array([doc] * len(places)), pa.array([body] * len(places)), pa.array(places, pa.int32()), *sides]
             yield pa.RecordBatch.from_arrays(columns, names=["doc", "body", "at", "before", "after"])
 
 
@@ -74,13 +80,6 @@ def _joined(spans: DataFrame) -> DataFrame:
     return opened.withColumn("run", F.sum("opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0))).drop("opens")
 
 
-def _alike(a: str, b: str) -> Column:
-    """How many elements two arrays have in common from their start."""
-    same = F.zip_with(a, b, lambda x, y: x.eqNullSafe(y))
-    differs = F.array_position(same, F.lit(False))
-    return F.when(differs == 0, F.size(same)).otherwise(differs - 1).cast("int")
-
-
 def _texts(documents: DataFrame) -> DataFrame:
     rows = documents.where("doc_id is not null and text is not null")
     return rows.select(F.col("doc_id").cast("long").alias("doc"), F.xxhash64("text").alias("body"), "text")
@@ -124,24 +123,25 @@ def _passages(documents: DataFrame, later_only: bool) -> DataFrame:
     end = F.struct("at", "key", "other")
     runs = stage(spans.groupBy(*TEXT, "run").agg(F.min(end).alias("left"), F.max(end).alias("right")), "repeated_passages")
 
-    ends = runs.select(*TEXT, "run", F.explode(F.array("left", "right")).alias("end")).select(*TEXT, "run", "end.*").distinct()
-    theirs = ends.select(F.col("other").alias("doc"), "key").distinct()
-    theirs = suffixes.join(theirs, ["doc", "key"]).groupBy("doc", "key").agg(F.min(F.struct("body", "at")).alias("place"))
-    theirs = stage(theirs.select("doc", "key", "place.*"), "repeated_passages")
-    places = ends.select(*TEXT, "at").unionByName(theirs.select(*TEXT, "at"))
-    places = places.groupBy(*TEXT).agg(F.collect_set("at").alias("places"))
+    sides = [F.struct(F.lit(side).alias("side"), f"{side}.at", f"{side}.key", f"{side}.other") for side in ("left", "right")]
+    ends = stage(runs.select(*TEXT, F.explode(F.array(*sides)).alias("end")).select(*TEXT, "end.*"), "repeated_passages")
+    places = suffixes.join(ends.select("key").distinct(), "key").groupBy(*TEXT).agg(F.collect_set("at").alias("places"))
     around = texts.join(places, TEXT).select(*TEXT, "text", "places")
     schema = "doc long, body long, at int, before array<long>, after array<long>"
-    around = stage(around.mapInArrow(_context_rows, schema).dropDuplicates([*TEXT, "at"]), "repeated_passages")
-
-    theirs = theirs.join(around, [*TEXT, "at"])
-    theirs = theirs.select(F.col("doc").alias("other"), "key", F.col("before").alias("before2"), F.col("after").alias("after2"))
-    mine = stage(ends.join(around, [*TEXT, "at"]), "repeated_passages")
-    grown = mine.join(stage(theirs, "repeated_passages"), ["other", "key"])
-    grown = grown.select(
+    around = stage(around.mapInArrow(_context_rows, schema), "repeated_passages")
+
+    longer = around.select("doc", F.explode(F.concat("before", "after")).alias("grown"))
+    longer = longer.groupBy("grown").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    is_left = F.col("side") == "left"
+    mine = ends.join(around, [*TEXT, "at"])
+    mine = mine.select(*TEXT, "side", "at", "other", F.posexplode(F.when(is_left, F.col("before")).otherwise(F.col("after"))).alias("k", "grown"))
+    mine = mine.join(stage(longer, "repeated_passages"), "grown")
+    if later_only:
+        mine = mine.where("doc > first")
+    grown = mine.groupBy(*TEXT, "side", "at", "other").agg((F.max("k") + 1).alias("more")).select(
         *TEXT,
-        (F.col("at") - _alike("before", "before2")).alias("low"),
-        (F.col("at") + COMMON + _alike("after", "after2")).alias("high"),
+        (F.col("at") - F.when(is_left, F.col("more")).otherwise(0)).alias("low"),
+        (F.col("at") + COMMON + F.when(is_left, 0).otherwise(F.col("more"))).alias("high"),
         "other",
     )
     inner = runs.select(*TEXT, F.col("left.at").alias("low"), (F.col("right.at") + COMMON).alias("high"), F.col("left.other").alias("other"))

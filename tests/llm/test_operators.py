@@ -123,13 +123,16 @@ def test_shared_passages_are_found_and_left_once(spark, documents, texts, empty)
 def test_shared_passages_reach_as_far_as_any_document_does(spark):
     rng = random.Random(5)
     fresh = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
-    before, shared, after = fresh(9), fresh(60), fresh(9)
-    rows = [fresh(9) + shared + fresh(9), *[fresh(3) + before + shared + after + fresh(3) for _ in range(3)], fresh(9) + shared + fresh(9)]
+    rows = []
+    for _ in range(8):
+        shared = fresh(60)
+        longer = fresh(2) + shared + fresh(2)
+        rows += [fresh(9) + shared + fresh(9), *[fresh(3) + longer + fresh(3) for _ in range(3)], fresh(9) + shared + fresh(9)]
     made = spark.createDataFrame([(i, " ".join(r), "x", 0) for i, r in enumerate(rows)], SCHEMA)
     found = {(r.doc_id, r.first_word, r.n_words) for r in repeated_passages.repeated_passages(made).collect()}
-    assert found == {(0, 9, 60), (1, 3, 78), (2, 3, 78), (3, 3, 78), (4, 9, 60)}
+    assert found == {(i, 3, 64) if i % 5 in (1, 2, 3) else (i, 9, 60) for i in range(40)}
     left = {r.doc_id: len(r.text.split()) for r in repeated_passages.without_repeated_passages(made).collect()}
-    assert left == {0: 78, 1: 24, 2: 6, 3: 6, 4: 18}
+    assert left == {i: (78, 10, 6, 6, 18)[i % 5] for i in range(40)}
 
 
 def test_packed_pieces_hold_the_tokenizers_ids(documents, texts, empty):

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import licenses, line_dedup, mixing, near_duplicates, nearest, packing, quality
+from ledgerlens.llm import conversations, licenses, line_dedup, mixing, near_duplicates, nearest, packing, quality
 from ledgerlens.llm import language_model as lm
 from ledgerlens.llm import repeated_passages as passages
 from ledgerlens.llm import toxicity as toxicity_model
@@ -101,3 +101,21 @@ def language_model(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every long passage of a document that another document has too."""
     return passages.repeated_passages(_documents(spark, folder))
+
+
+def conversation_repairs(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of each conversation in ``conv_ids``, with a digest of the repaired turns.
+
+    A conversation without turns has no faults and needs no repair. The digest takes a whole conversation
+    in one row, as a hash over its text has to.
+    """
+    report, repaired = conversations.repair_conversations(turns)
+    line = F.struct("position", F.concat_ws(":", "role", "text").alias("line"))
+    texts = repaired.groupBy("conv_id").agg(F.array_join(F.array_sort(F.collect_list(line))["line"], "\n").alias("text"))
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return conv_ids.where("conv_id is not null").distinct().join(report, "conv_id", "left").join(texts, "conv_id", "left").select(
+        "conv_id",
+        *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts],
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("repaired_sha256"),
+    )

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import conversations, licenses, line_dedup, mixing, near_duplicates, nearest, packing, quality
+from ledgerlens.llm import conversations, lexical_search, licenses, line_dedup, mixing, near_duplicates, nearest, packing, quality
 from ledgerlens.llm import language_model as lm
 from ledgerlens.llm import repeated_passages as passages
 from ledgerlens.llm import toxicity as toxicity_model
@@ -119,3 +119,8 @@ def conversation_repairs(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
         F.coalesce("audit", F.lit("")).alias("audit"),
         F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("repaired_sha256"),
     )
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that score best for each benchmark item."""
+    return lexical_search.ranked_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))

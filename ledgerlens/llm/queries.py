@@ -5,7 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import conversations, lexical_search, licenses, line_dedup, mixing, near_duplicates, nearest, packing, quality
+from ledgerlens.llm import conversations, lexical_search, licenses, line_dedup, mixing, near_duplicates, nearest, packing, quality, vector_groups
 from ledgerlens.llm import language_model as lm
 from ledgerlens.llm import repeated_passages as passages
 from ledgerlens.llm import toxicity as toxicity_model
@@ -124,3 +124,9 @@ def conversation_repairs(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
 def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 documents that score best for each benchmark item."""
     return lexical_search.ranked_documents(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of nearly equal vectors that each vector belongs to; the first of each is kept."""
+    groups = vector_groups.near_vector_groups(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))

@@ -3,6 +3,7 @@
 import os
 import string
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,6 @@ MARKS = string.punctuation.encode()
 #: Words whose ids a Python worker remembers; with their ids they take about 150 MB.
 REMEMBERED = 700_000
 
-_words: dict[str, "WordIds"] = {}
-
 
 class WordIds:
     """Token ids of whole texts, put together from the remembered ids of their words.
@@ -53,8 +52,8 @@ class WordIds:
         ids = self._encode([b"\n".join(letters)])[0]
         ends = np.flatnonzero(self.ends_word[ids]) + 1
         if len(ends) == len(letters):
-            lows, highs = [0, *ends[:-1].tolist()], ends.tolist()
-            self.known.update({w: ids[a:b] for w, a, b in zip(letters, lows, highs, strict=True)})
+            lows = [0, *ends.tolist()][:-1]
+            self.known.update({w: ids[a:b] for w, a, b in zip(letters, lows, ends.tolist(), strict=True)})
         new_marks = list({*marks.values()}.difference(self.known))
         self.known.update(zip(new_marks, self._encode(new_marks), strict=True))
         others = []
@@ -92,6 +91,15 @@ class WordIds:
         return parts
 
 
+@cache
+def word_ids(tokenizer_file: str) -> WordIds:
+    """The one encoder of a Python worker, which keeps the words it knows from task to task.
+
+    Tasks must reach it by this module's name: what a nested function refers to is copied into each task.
+    """
+    return WordIds(tokenizer_file)
+
+
 def batches_of(texts: list[bytes], size: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Ranges of ``texts`` of about ``size`` bytes each."""
     low = total = 0
@@ -119,9 +127,7 @@ def token_pieces(
     end = np.array([end_id], dtype="<u4")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if tokenizer_file not in _words:
-            _words[tokenizer_file] = WordIds(tokenizer_file)
-        encoder = _words[tokenizer_file]
+        encoder = word_ids(tokenizer_file)
         for whole in batches:
             texts = [t or b"" for t in whole.column(1).cast(pa.binary()).to_pylist()]
             for first, last in batches_of(texts):

@@ -24,7 +24,7 @@ from ledgerlens.llm.staging import stage
 RESULTS = 20
 #: Queries answered in one go over the documents, and their characters.
 QUERY_BLOCK, QUERY_CHARACTERS = 1_000, 1 << 20
-#: Documents with the longest vectors that give the first scores to beat.
+#: About so many documents with the longest vectors give the first scores to beat.
 FIRST_BUCKET = 2_048
 #: The heaviest terms of a query, whose impacts are looked at first.
 LEADING_TERMS = 8
@@ -179,13 +179,13 @@ def _answer(documents: DataFrame, block: list[tuple[int, Counter]], results: int
     vectors = counted.where(F.size("terms") > 0).withColumn("m", 75 + share)
     vectors = vectors.mapInArrow(_weigh, "doc_id long, length double, terms array<int>, impacts array<long>")
     found = "query int, doc_id long, score long"
-    longest = vectors.orderBy(F.desc("length"), "doc_id").limit(FIRST_BUCKET)
-    first = longest.mapInArrow(_search(queries, len(names) + 1, results), found)
-    for row in first.groupBy("query").agg(F.count("*").alias("n"), F.min("score").alias("least")).collect():
-        if row.n >= results:
-            queries[row.query] = queries[row.query]._replace(beat=row.least)
-    by_length = vectors.sortWithinPartitions(F.desc("length"))
-    best = by_length.mapInArrow(_search(queries, len(names) + 1, results), found)
+    search = lambda rows: rows.sortWithinPartitions(F.desc("length")).mapInArrow(_search(queries, len(names) + 1, results), found)
+    share = max(0.0, 1 - FIRST_BUCKET / max(total.documents, 1))
+    longest = vectors.where(F.col("length") >= vectors.agg(F.percentile_approx("length", share)).first()[0])
+    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score")))
+    for row in search(longest).withColumn("place", place).where(F.col("place") == results).collect():
+        queries[row.query] = queries[row.query]._replace(beat=row.score)
+    best = search(vectors)
     items = spark.createDataFrame([(k, item_id) for k, (item_id, _) in enumerate(block)], "query int, item_id long")
     return best.join(F.broadcast(items), "query").select("item_id", "doc_id", "score")
 

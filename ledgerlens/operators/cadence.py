@@ -4,7 +4,7 @@ Scale note. Per-vendor ordering is the one place where a hot vendor (one
 vendor may hold a third of all invoices) could pile its rows into a single
 task. Every window here therefore runs over a per-vendor *aggregate* whose
 size is bounded by the calendar, not by the data: distinct invoice days
-(``vendor_days``), distinct months or distinct quarters. The aggregates are
+(``vendor_day_totals``), distinct months or distinct quarters. The aggregates are
 built with partial (map-side) aggregation, so a hot vendor is reduced to at
 most one row per day or month in each map task before anything is shuffled.
 """
@@ -20,6 +20,7 @@ from ledgerlens.functions.dates import (
     quarter_index,
     quarter_start,
 )
+from ledgerlens.functions.money import exact_sum, to_cents
 
 VENDOR = "canonical_vendor_id"
 
@@ -29,20 +30,30 @@ def dated_invoices(current: DataFrame) -> DataFrame:
     return current.where(F.col(VENDOR).isNotNull() & F.col("invoice_date").isNotNull())
 
 
-def vendor_days(current: DataFrame) -> DataFrame:
-    """One row per vendor and invoice date, with the previous date the vendor billed.
+def vendor_day_totals(current: DataFrame) -> DataFrame:
+    """One row per vendor and invoice date with all that the vendor rules need of that day's invoices.
 
-    ``first_invoice_id`` is the smallest invoice id of the day, which is the
-    invoice that comes first on that date when invoices are ordered by date
-    and then by id as a string. ``previous_day`` is the vendor's latest
-    earlier invoice date (NULL on its first day).
+    ``first_invoice_id`` is the smallest invoice id of the day, which comes first on that date
+    when invoices are ordered by date and then by id as a string; ``priced_invoices`` counts the
+    invoices with a finite amount and ``cents`` is their sum (NULL without any). Every function here and
+    in ``spend`` that takes current invoices and returns rows per vendor takes this table as well, so
+    several of them can share it.
     """
-    days = dated_invoices(current).groupBy(VENDOR, "invoice_date").agg(
+    if "first_invoice_id" in current.columns:
+        return current
+    cents = to_cents(F.col("total_amount"))
+    return dated_invoices(current).groupBy(VENDOR, "invoice_date").agg(
         F.min("invoice_id").alias("first_invoice_id"),
         F.count(F.lit(1)).alias("invoices_on_day"),
+        F.count(cents).alias("priced_invoices"),
+        exact_sum(cents).alias("cents"),
     )
+
+
+def vendor_days(current: DataFrame) -> DataFrame:
+    """``vendor_day_totals`` with ``previous_day``, the vendor's latest earlier invoice date (NULL on its first day)."""
     w = Window.partitionBy(VENDOR).orderBy("invoice_date")
-    return days.withColumn("previous_day", F.lag("invoice_date").over(w))
+    return vendor_day_totals(current).withColumn("previous_day", F.lag("invoice_date").over(w))
 
 
 def invoice_gaps(current: DataFrame) -> DataFrame:

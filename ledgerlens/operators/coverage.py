@@ -11,6 +11,8 @@ execution switches to a broadcast when the line side turns out small.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.heavy_joins import join_lines
+
 
 def latest_line_end(line_items: DataFrame) -> DataFrame:
     """Latest line ``period_end_date`` per invoice id, over every line row given."""
@@ -50,8 +52,8 @@ def invoice_line_items(current: DataFrame, current_lines: DataFrame) -> DataFram
     """Left join of current invoices to their current lines; invoices without lines kept once.
 
     Built as an inner join plus the invoices without lines, which are found
-    against the *distinct* invoice ids of the lines. All lines of one invoice
-    meet it in one task.
+    against the *distinct* invoice ids of the lines. An invoice with very many
+    lines does not gather them in one task (see ``heavy_joins``).
     """
     headers = current.select(
         "invoice_id", "invoice_date", "period_end_date", "total_amount", "canonical_vendor_id"
@@ -66,7 +68,7 @@ def invoice_line_items(current: DataFrame, current_lines: DataFrame) -> DataFram
     lines = current_lines.where(F.col("invoice_id").isNotNull()).select(
         "invoice_id", *[c.alias(name) for name, c in line_columns.items()]
     )
-    matched = headers.join(lines, "invoice_id", "inner")
+    matched = join_lines(lines, headers).select(*headers.columns, *line_columns)
     without_lines = headers.join(lines.select("invoice_id").distinct(), "invoice_id", "left_anti").select(
         *headers.columns,
         *[F.lit(None).cast(lines.schema[name].dataType).alias(name) for name in line_columns],

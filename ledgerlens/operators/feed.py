@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.alerts import alert_id
-from ledgerlens.operators import rules
+from ledgerlens.operators import cadence, rules
 from ledgerlens.operators.versions import RULE_COLUMNS, current_invoices, received_by
 from ledgerlens.schemas import ALERT_BODY_COLUMNS, ALERT_COLUMNS
 
@@ -24,19 +24,32 @@ def as_feed_rows(alerts: DataFrame) -> DataFrame:
     return alerts.select(key.alias("alert_id"), *ALERT_BODY_COLUMNS)
 
 
-def feed_from_current(current: DataFrame, line_items: DataFrame, include_quarterly: bool = False) -> DataFrame:
-    """The feed over current invoices and the (possibly versioned) line rows."""
+def vendor_alerts(days: DataFrame, include_quarterly: bool = False) -> DataFrame:
+    """Feed rows of all rules that look at a vendor's timeline, from its ``vendor_day_totals``."""
     parts = [
-        rules.dormant_vendor_alerts(current),
-        rules.accrual_alerts(current, line_items),
-        rules.spend_spike_alerts(current, baseline="trailing"),
-        rules.missing_monthly_invoice_alerts(current),
+        rules.dormant_vendor_alerts(days),
+        rules.spend_spike_alerts(days, baseline="trailing"),
+        rules.missing_monthly_invoice_alerts(days),
     ]
     if include_quarterly:
-        parts.append(rules.missing_quarterly_invoice_alerts(current))
+        parts.append(rules.missing_quarterly_invoice_alerts(days))
     return reduce(DataFrame.unionByName, [as_feed_rows(p) for p in parts])
 
 
+def feed_from_current(current: DataFrame, line_items: DataFrame, include_quarterly: bool = False) -> DataFrame:
+    """The feed over current invoices and the (possibly versioned) line rows.
+
+    The vendor rules share one table of vendor days. Left alone, the optimizer would cut it down to other
+    columns for each rule and compute it anew each time; the condition, true for every row, asks for
+    all columns, so the plans are equal and Spark runs them once.
+    """
+    days = cadence.vendor_day_totals(current).where(
+        "invoices_on_day >= priced_invoices and (priced_invoices = 0) = (cents is null) and first_invoice_id >= ''"
+    )
+    accruals = as_feed_rows(rules.accrual_alerts(current, line_items))
+    return vendor_alerts(days, include_quarterly).unionByName(accruals)
+
+
 def alert_feed(invoices: DataFrame, line_items: DataFrame, include_quarterly: bool = False) -> DataFrame:
     """Dormant vendor, accrual, trailing spend spike and missing monthly invoice alerts.
 

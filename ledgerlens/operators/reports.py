@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.dates import month_index, month_start, utc_date
 from ledgerlens.functions.money import as_bigint, exact_sum, to_cents
 from ledgerlens.operators import cadence, coverage
+from ledgerlens.operators.heavy_joins import join_lines
 from ledgerlens.schemas import INVOICE_FIELDS, MISSING_MONTHLY
 
 VENDOR = "canonical_vendor_id"
@@ -156,11 +157,8 @@ def orphan_line_items(current_lines: DataFrame, invoices: DataFrame) -> DataFram
     # Distinct ids: an invoice re-sent many times must not become a hot key.
     known = invoices.select("invoice_id").where(F.col("invoice_id").isNotNull()).distinct()
     null_id = current_lines.where(F.col("invoice_id").isNull()).withColumn("reason", F.lit("null_invoice_id"))
-    unknown = (
-        current_lines.where(F.col("invoice_id").isNotNull())
-        .join(known, "invoice_id", "left_anti")
-        .withColumn("reason", F.lit("unknown_invoice"))
-    )
+    named = current_lines.where(F.col("invoice_id").isNotNull())
+    unknown = join_lines(named, known, "left_anti").withColumn("reason", F.lit("unknown_invoice"))
     cols = [
         "line_item_id",
         "invoice_id",

@@ -33,16 +33,19 @@ def priced_invoices(current: DataFrame) -> DataFrame:
 
 def exact_monthly_spend(current: DataFrame) -> DataFrame:
     """As ``vendor_monthly_spend``, with ``spend_cents`` as ``decimal(38,0)`` to reckon with."""
+    if "priced_invoices" in current.columns:  # already one row per vendor and day
+        priced = current.where("priced_invoices > 0")
+    else:
+        priced = priced_invoices(current).withColumn("priced_invoices", F.lit(1).cast("long"))
     return (
-        priced_invoices(current)
-        .groupBy(
+        priced.groupBy(
             VENDOR,
             F.year("invoice_date").alias("invoice_year"),
             F.month("invoice_date").alias("invoice_month"),
         )
         .agg(
             exact_sum(F.col("cents")).alias("spend_cents"),
-            F.count(F.lit(1)).alias("invoice_count"),
+            F.sum("priced_invoices").alias("invoice_count"),
             F.max("invoice_date").alias("last_date"),
         )
     )

@@ -9,7 +9,7 @@ fresh folder under the shared one, and return what they stored.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import approx, billing, cadence, coverage, feed, payments, reports, rules, spend
+from ledgerlens.operators import approx, billing, cadence, coverage, feed, findings, payments, reports, rules, spend
 from ledgerlens.operators.versions import current_invoices as _current_invoices
 from ledgerlens.operators.versions import RULE_COLUMNS
 from ledgerlens.operators.versions import current_line_items as _current_line_items
@@ -364,6 +364,12 @@ def overlapping_service_periods(spark: SparkSession, root: str) -> DataFrame:
     return billing.overlapping_service_periods(_current(spark, root), lines)
 
 
+def billing_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Findings of four billing checks in one table: totals, duplicates, overlapping periods, changed terms."""
+    lines = _current_line_items(read_line_items(spark, root))
+    return findings.billing_findings(_current_invoices(read_invoices(spark, root)), lines)
+
+
 def invoice_payment_flags(spark: SparkSession, root: str, as_of: str = DEFAULT_PAYMENTS_AS_OF) -> DataFrame:
     """Invoices that are unpaid, overdue or paid twice on a day."""
     return payments.invoice_payment_flags(read_invoices(spark, root), read_payments(spark, root), as_of)

@@ -10,22 +10,23 @@ delivery. ``max_files_per_trigger`` bounds the work of one micro-batch.
 
 * ``start_alert_upkeep`` keeps the current-invoice table, the latest line
   end per invoice, and any of the alert tables current. Per micro-batch it
-  merges the new rows (latest arrival wins, so a replay is harmless), finds
-  the scopes they affect (the vendor of every changed invoice before and
-  after the change; the invoice itself when it has no vendor), recomputes
-  the chosen outputs for those scopes only from the maintained tables, and
-  replaces the scopes' rows. Reads and writes touch only the hash buckets
-  of the affected ids and scopes. A late invoice that fills a gap therefore
-  retracts the alert it invalidates; a late line can create or move an
-  accrual alert; a corrected amount replaces its month's spend.
+  merges the new rows (latest arrival wins), finds the vendor days and invoices
+  they affect, sums up those days again, and recomputes the chosen outputs from
+  the day totals of the affected vendors. No step reads or writes all invoices of
+  a vendor. A late invoice that fills a gap retracts the alert it invalidates;
+  a late line can create or move an accrual alert; a corrected amount replaces
+  its month's spend. All tables change at once (see ``keyed_tables``), so a job
+  stopped anywhere goes on as if it had not been.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructField, StructType
 
-from ledgerlens.operators import feed, rules, spend
+from ledgerlens.operators import cadence, feed, rules, spend
 from ledgerlens.operators.versions import latest_version
 from ledgerlens.schemas import (
     CSV_LINES_SCHEMA,
@@ -35,10 +36,14 @@ from ledgerlens.schemas import (
     LINE_ITEM_FIELDS,
 )
 from ledgerlens.sources import csv_drops
-from ledgerlens.streaming import keyed_tables as kt
+from ledgerlens.streaming.keyed_tables import SCOPE, TableSet
 
 VENDOR = "canonical_vendor_id"
 
+#: What the vendor rules need of an invoice.
+DAY_INVOICE_SCHEMA = StructType(
+    [INVOICE_FEED_SCHEMA[c] for c in ("invoice_id", VENDOR, "invoice_date", "total_amount")]
+)
 LINE_END_SCHEMA = StructType(
     [StructField("invoice_id", INVOICE_FEED_SCHEMA["invoice_id"].dataType), StructField("period_end_date", DateType())]
 )
@@ -66,7 +71,7 @@ def _file_stream(spark, path, schema, max_files):
     return reader.parquet(path)
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
+def start_stream(stream: DataFrame, handler, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
     """Start ``handler`` on each micro-batch: once over what is there (``available_now``) or every ``interval``."""
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -99,7 +104,7 @@ def start_csv_ingest(
         )
         classified.unpersist()
 
-    return _start(lines, handle, checkpoint, available_now, interval)
+    return start_stream(lines, handle, checkpoint, available_now, interval)
 
 
 def read_ingested(spark: SparkSession, table_path: str, kind: str) -> DataFrame:
@@ -129,32 +134,55 @@ OUTPUTS = (
 )
 
 
-def _scope(vendor: str = VENDOR, invoice: str = "invoice_id"):
-    """A vendor's rows form one scope; an invoice without vendor is its own scope."""
-    return F.coalesce(F.col(vendor), F.concat(F.lit("\u0001invoice:"), F.col(invoice)))
+VENDOR_OUTPUTS = {
+    "dormant_vendor_alerts": rules.dormant_vendor_alerts,
+    "vendor_monthly_spend": spend.vendor_monthly_spend,
+    "spend_spike_alerts": rules.spend_spike_alerts,
+    "missing_monthly_invoice_alerts": rules.missing_monthly_invoice_alerts,
+    "alert_feed": feed.vendor_alerts,
+}
 
 
-def _compute(name: str, current: DataFrame, line_ends: DataFrame) -> DataFrame:
-    if name == "dormant_vendor_alerts":
-        return rules.dormant_vendor_alerts(current)
-    if name == "accrual_alerts":
-        return rules.accrual_alerts(current, line_ends)
-    if name == "vendor_monthly_spend":
-        return spend.vendor_monthly_spend(current)
-    if name == "spend_spike_alerts":
-        return rules.spend_spike_alerts(current)
-    if name == "missing_monthly_invoice_alerts":
-        return rules.missing_monthly_invoice_alerts(current)
-    if name == "alert_feed":
-        return feed.feed_from_current(current, line_ends)
-    raise ValueError(f"unknown output {name!r}")
+def _accruals(name: str, headers: DataFrame, line_ends: DataFrame) -> DataFrame:
+    alerts = rules.accrual_alerts(headers, line_ends)
+    return feed.as_feed_rows(alerts) if name == "alert_feed" else alerts
 
 
 def output_schema(spark: SparkSession, name: str) -> StructType:
     """Schema of an output table, taken from its batch definition."""
-    inv = spark.createDataFrame([], INVOICE_FEED_SCHEMA)
-    ends = spark.createDataFrame([], LINE_END_SCHEMA)
-    return _compute(name, inv, ends).schema
+    none = spark.createDataFrame([], INVOICE_FEED_SCHEMA)
+    if name == "current_invoices":
+        return INVOICE_FEED_SCHEMA
+    if name == "accrual_alerts":
+        return _accruals(name, none, spark.createDataFrame([], LINE_END_SCHEMA)).schema
+    return VENDOR_OUTPUTS[name](none).schema
+
+
+def invoice_scope(invoice_id: Column) -> Column:
+    """Where rows about one invoice are placed in a table that is placed by vendor otherwise."""
+    return F.concat(F.lit("\u0001invoice:"), invoice_id)
+
+
+def day_scope(vendor: str = VENDOR, day: str = "invoice_date") -> Column:
+    """One vendor's invoices of one day; NULL without vendor or date."""
+    return F.concat(F.col(vendor), F.lit("\u0001"), F.col(day).cast("string"))
+
+
+def merge_versions(tables: TableSet, table: str, schema: StructType, key: str, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge new versions into a table of current rows; the rows of their keys before and after."""
+    ids = new.select(key, F.col(key).alias(SCOPE)).where(F.col(key).isNotNull()).distinct()
+    before = tables.hold(f"{table}_before", tables.read(table, schema, ids))
+    after = tables.hold(f"{table}_after", latest_version(before.unionByName(new), key))
+    tables.replace(table, schema, [key], ids, after.withColumn(SCOPE, F.col(key)))
+    return before, after
+
+
+def merge_days(tables: TableSet, schema: StructType, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Move changed invoices in the table of invoices by vendor and day; the (vendor, day) pairs they left or joined."""
+    columns = schema.fieldNames()
+    old, new = (df.withColumn(SCOPE, day_scope()).where(F.col(SCOPE).isNotNull()).select(*columns, SCOPE) for df in (before, after))
+    tables.replace("invoices_by_day", schema, ["invoice_id"], old, new)
+    return old.unionByName(new).select(VENDOR, "invoice_date", SCOPE).distinct()
 
 
 def start_alert_upkeep(
@@ -170,114 +198,65 @@ def start_alert_upkeep(
 ) -> StreamingQuery:
     """Keep ``outputs`` (names from ``OUTPUTS``) current under ``folder`` as rows stream in.
 
-    Current invoices are kept twice: bucketed by invoice id, to find the
-    stored version of an arriving invoice, and bucketed by scope (vendor),
-    to read all invoices of the affected vendors. Every read is limited to
-    the buckets a micro-batch touches, so the work per batch follows the
-    size of the batch and of the vendors it affects, not of the tables.
+    Current invoices are kept twice: by invoice id, to find the stored version of an arriving invoice,
+    and by vendor and day, to sum up the days it changes. Vendors are then judged by their day
+    totals, one row per day. The work of a micro-batch follows its own size and the calendar,
+    not the number of invoices that its vendors ever sent. ``buckets`` counts for a new folder only.
     """
-    by_id = f"{folder}/current_invoices"
-    by_scope = f"{folder}/current_invoices_by_vendor"
-    ends_path = f"{folder}/line_ends"
-    for path, schema in ((by_id, INVOICE_FEED_SCHEMA), (by_scope, INVOICE_FEED_SCHEMA), (ends_path, LINE_END_SCHEMA)):
-        kt.ensure_table(spark, path, schema)
-    derived = [o for o in outputs if o != "current_invoices"]
-    schemas = {o: output_schema(spark, o) for o in derived}
-    for o in derived:
-        kt.ensure_table(spark, f"{folder}/{o}", schemas[o])
-
-    inv = invoices.select(F.lit("invoice").alias("_kind"), *[F.col(f.name) for f in INVOICE_FEED_SCHEMA.fields])
-    stream = inv
+    schemas = {name: output_schema(spark, name) for name in outputs}
+    day_totals = cadence.vendor_day_totals(spark.createDataFrame([], INVOICE_FEED_SCHEMA)).schema
+    stream = invoices.select(F.lit("invoice").alias("_kind"), *INVOICE_FEED_SCHEMA.fieldNames())
     if line_items is not None:
-        lines = line_items.select(
-            F.lit("line").alias("_kind"), "invoice_id", "period_end_date", "received_at"
-        )
-        stream = inv.unionByName(lines, allowMissingColumns=True)
-
-    def by_key(df: DataFrame) -> DataFrame:
-        return df.select("invoice_id", F.col("invoice_id").alias(kt.SCOPE))
+        lines = line_items.select(F.lit("line").alias("_kind"), "invoice_id", "period_end_date", "received_at")
+        stream = stream.unionByName(lines, allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        new_inv = batch.where(F.col("_kind") == "invoice").select(*INVOICE_FEED_SCHEMA.fieldNames())
-        new_lines = batch.where((F.col("_kind") == "line") & F.col("invoice_id").isNotNull())
-
-        # 1. Merge invoice versions: per id the version received last.
-        ids = new_inv.select("invoice_id").where(F.col("invoice_id").isNotNull()).distinct()
-        id_buckets = kt.buckets_of(ids.select(F.col("invoice_id").alias(kt.SCOPE)), buckets)
-        before = (
-            kt.read_rows(spark, by_id, INVOICE_FEED_SCHEMA, id_buckets).join(ids, "invoice_id", "left_semi").checkpoint()
-        )
-        after = latest_version(before.unionByName(new_inv), "invoice_id").checkpoint()
-        kt.replace_keys(
-            spark, by_id, INVOICE_FEED_SCHEMA, "invoice_id", by_key(ids), after.withColumn(kt.SCOPE, F.col("invoice_id")), buckets
-        )
-        kt.replace_keys(
-            spark,
-            by_scope,
-            INVOICE_FEED_SCHEMA,
-            "invoice_id",
-            before.select("invoice_id", _scope().alias(kt.SCOPE)),
-            after.withColumn(kt.SCOPE, _scope()),
-            buckets,
-        )
-        changed_scopes = before.select(_scope().alias(kt.SCOPE)).unionByName(after.select(_scope().alias(kt.SCOPE)))
-
-        # 2. Merge line ends: the latest end over every line row ever seen.
-        batch_ends = (
-            new_lines.groupBy("invoice_id").agg(F.max("period_end_date").alias("period_end_date")).checkpoint()
-        )
-        end_buckets = kt.buckets_of(batch_ends.select(F.col("invoice_id").alias(kt.SCOPE)), buckets)
-        old_ends = kt.read_rows(spark, ends_path, LINE_END_SCHEMA, end_buckets).join(
-            batch_ends.select("invoice_id"), "invoice_id", "left_semi"
-        )
-        merged_ends = (
-            old_ends.unionByName(batch_ends)
-            .groupBy("invoice_id")
-            .agg(F.max("period_end_date").alias("period_end_date"))
-            .checkpoint()
-        )
-        kt.replace_keys(
-            spark,
-            ends_path,
-            LINE_END_SCHEMA,
-            "invoice_id",
-            by_key(batch_ends),
-            merged_ends.withColumn(kt.SCOPE, F.col("invoice_id")),
-            buckets,
-        )
-
-        # 3. Scopes touched: changed invoices' vendors, and invoices with new lines.
-        line_scopes = (
-            kt.read_rows(spark, by_id, INVOICE_FEED_SCHEMA, end_buckets)
-            .join(batch_ends.select("invoice_id"), "invoice_id", "left_semi")
-            .select(_scope().alias(kt.SCOPE))
-        )
-        scopes = changed_scopes.unionByName(line_scopes).distinct().checkpoint()
-
-        # 4. Recompute each output for those scopes and replace their rows.
-        if derived:
-            scope_buckets = kt.buckets_of(scopes, buckets)
-            scoped = (
-                kt.read_table(spark, by_scope, INVOICE_FEED_SCHEMA, scope_buckets)
-                .join(scopes, kt.SCOPE, "left_semi")
-                .select(*INVOICE_FEED_SCHEMA.fieldNames())
-                .checkpoint()
-            )
-            scoped_end_buckets = kt.buckets_of(scoped.select(F.col("invoice_id").alias(kt.SCOPE)), buckets)
-            ends = kt.read_rows(spark, ends_path, LINE_END_SCHEMA, scoped_end_buckets)
-            for name in derived:
-                rows = _compute(name, scoped, ends)
-                scope_col = _scope() if "invoice_id" in rows.columns else F.col(VENDOR)
-                kt.replace_scopes(
-                    spark, f"{folder}/{name}", schemas[name], scopes, rows.withColumn(kt.SCOPE, scope_col), buckets
-                )
-        batch.unpersist()
-
-    return _start(stream, handle, checkpoint, available_now, interval)
+        tables = TableSet(spark, folder, buckets)
+        if tables.holds(checkpoint, batch_id):
+            return
+        batch = tables.hold("batch", batch)
+        new = batch.where(F.col("_kind") == "invoice").select(*INVOICE_FEED_SCHEMA.fieldNames())
+        before, after = merge_versions(tables, "current_invoices", INVOICE_FEED_SCHEMA, "invoice_id", new)
+
+        # Vendors of changed invoices, with the totals of all their days.
+        vendors = days = None
+        if any(name in VENDOR_OUTPUTS for name in outputs):
+            changed = tables.hold("changed", merge_days(tables, DAY_INVOICE_SCHEMA, before, after))
+            totals = cadence.vendor_day_totals(tables.read("invoices_by_day", DAY_INVOICE_SCHEMA, changed))
+            by_vendor = changed.withColumn(SCOPE, F.col(VENDOR))
+            tables.replace("vendor_days", day_totals, [VENDOR, "invoice_date"], by_vendor, totals.withColumn(SCOPE, F.col(VENDOR)))
+            vendors = by_vendor.select(SCOPE).distinct()
+            days = tables.hold("days", tables.read("vendor_days", day_totals, vendors))
+
+        # Changed invoices and those with new lines, with the latest end of any line ever seen.
+        touched = headers = ends = None
+        if "accrual_alerts" in outputs or "alert_feed" in outputs:
+            line_ends = batch.where((F.col("_kind") == "line") & F.col("invoice_id").isNotNull())
+            line_ends = line_ends.groupBy("invoice_id").agg(F.max("period_end_date").alias("period_end_date"))
+            line_ends = tables.hold("line_ends", line_ends.withColumn(SCOPE, F.col("invoice_id")))
+            known = tables.read("line_ends", LINE_END_SCHEMA, line_ends).unionByName(line_ends.drop(SCOPE))
+            known = known.groupBy("invoice_id").agg(F.max("period_end_date").alias("period_end_date"))
+            tables.replace("line_ends", LINE_END_SCHEMA, ["invoice_id"], line_ends, known.withColumn(SCOPE, F.col("invoice_id")))
+            ids = after.select("invoice_id").unionByName(line_ends.select("invoice_id")).distinct()
+            ids = ids.withColumn(SCOPE, F.col("invoice_id"))
+            headers = tables.read("current_invoices", INVOICE_FEED_SCHEMA, ids)
+            ends = tables.read("line_ends", LINE_END_SCHEMA, ids)
+            touched = ids.select(invoice_scope(F.col("invoice_id")).alias(SCOPE))
+
+        for name in outputs:
+            parts = []
+            if name in VENDOR_OUTPUTS:
+                parts.append((vendors, VENDOR_OUTPUTS[name](days).withColumn(SCOPE, F.col(VENDOR))))
+            if name in ("accrual_alerts", "alert_feed"):
+                parts.append((touched, _accruals(name, headers, ends).withColumn(SCOPE, invoice_scope(F.col("invoice_id")))))
+            if parts:
+                scopes, rows = (reduce(DataFrame.unionByName, part) for part in zip(*parts, strict=True))
+                tables.replace(name, schemas[name], [SCOPE], scopes, rows)
+        tables.publish(checkpoint, batch_id)
+
+    return start_stream(stream, handle, checkpoint, available_now, interval)
 
 
 def read_output(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table kept by ``start_alert_upkeep``."""
-    schema = INVOICE_FEED_SCHEMA if name == "current_invoices" else output_schema(spark, name)
-    return kt.read_rows(spark, f"{folder}/{name}", schema)
+    """A table kept by ``start_alert_upkeep``, as last published."""
+    return TableSet(spark, folder).read(name, output_schema(spark, name))

@@ -44,6 +44,14 @@ def test_feed_shares_the_invoice_shuffle(spark, data_dir):
     assert "ReusedExchange" in plan_text(df)
 
 
+def test_feed_picks_current_invoices_twice_at_most(spark, data_dir):
+    """Once for the vendor rules together, once for the accrual rule."""
+    df = table_jobs.alert_feed_with_quarterly(spark, f"{data_dir}/sf0.001")
+    df.collect()
+    final = plan_text(df).split("Initial Plan")[0]
+    assert final.count("functions=[max_by(struct(invoice_date") == 2
+
+
 def test_header_to_lines_listing_has_no_outer_join(spark, data_dir):
     text = plan_text(table_jobs.invoice_line_items(spark, f"{data_dir}/sf0.001"))
     assert "LeftOuter" not in text and "FullOuter" not in text

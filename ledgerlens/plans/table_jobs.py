@@ -330,8 +330,8 @@ def alert_feed_incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     ingest.merge_line_item_drop(
         lines, read_line_item_csv_lines(spark, root), f"{folder}/line_items", f"{folder}/quarantine/line_items"
     )
-    merged = feed.alert_feed(spark.read.parquet(f"{folder}/invoices"), spark.read.parquet(f"{folder}/line_items"))
-    alert_table.refresh_alert_table(spark, table, merged)
+    merged = (spark.read.parquet(f"{folder}/invoices"), spark.read.parquet(f"{folder}/line_items"))
+    alert_table.refresh_changed_alerts(spark, table, (invoices, lines), merged)
     return alert_table.read_alert_table(spark, table).drop("alert_month")
 
 

@@ -118,8 +118,8 @@ def nearest_neighbours(embeddings: DataFrame, query_ids: Column, neighbours: int
 
     ``embeddings`` has ``vec_id`` and ``embedding``; ``query_ids`` is a condition on
     ``F.col("vec_id")`` that picks the queries. A query is not its own neighbour, and ties go to the smaller id.
-    Vectors that are null, all zero, shorter than the longest or hold a null or non-finite
-    number take no part, nor do rows without id.
+    Vectors that are null, all zero or hold a null or non-finite number take no part, nor do rows without id.
+    A vector shorter than the longest is read as if zeros followed.
     """
     vector = F.col("embedding").cast("array<double>")
     fine = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < F.lit(float("inf"))))
@@ -131,7 +131,8 @@ def nearest_neighbours(embeddings: DataFrame, query_ids: Column, neighbours: int
     schema = "query_id long, vec_id long, score double"
     if not facts.n:
         return embeddings.sparkSession.createDataFrame([], schema).select("query_id", F.lit(1).alias("rank"), "vec_id", "score")
-    valid = valid.where(F.size("vector") == facts.size).select("vec_id", "vector")
+    zeros = F.array_repeat(F.lit(0.0), F.lit(facts.size) - F.size("vector"))
+    valid = valid.select("vec_id", F.concat("vector", zeros).alias("vector"))
     sample = valid.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_ROWS).select("vector").toPandas()
     codes = learn_codes(np.stack(sample["vector"].to_numpy()), float(facts.square) ** 0.5, neighbours)
 

@@ -6,7 +6,7 @@ Every line here is made up for the test.
 from ledgerlens.functions.money import to_cents
 from ledgerlens.operators import reports, spend
 from ledgerlens.plans.csv_job import read_feed_csv, write_feed_csv
-from ledgerlens.plans.ingest import merge_invoice_drop
+from ledgerlens.plans.ingest import merge_invoice_drop, read_quarantine
 from ledgerlens.schemas import ALERT_SCHEMA
 from ledgerlens.sources import csv_drops
 from tests.builders import invoices
@@ -27,6 +27,15 @@ def test_each_drop_keeps_its_rejected_lines(spark, tmp_path):
     assert sorted(r.invoice_id for r in table.collect()) == ["i0", "i1", "i2"]
 
 
+def test_a_file_delivered_again_without_faults_has_no_rejects(spark, tmp_path):
+    table, quarantine = invoices(spark, [("i0", "v", "2025-01-01", 1.0)]), str(tmp_path / "quarantine")
+    other = lines(spark, [HEADER, "short"], "in/b.csv")
+    faulty, mended = (lines(spark, [HEADER, line], "in/a.csv") for line in ("i1", "i1,2025-06-01,,,,5,v"))
+    for number, drop in enumerate((faulty.unionByName(other), mended)):
+        merge_invoice_drop(table, drop, str(tmp_path / f"table-{number}"), quarantine)
+    assert [(r.file_name, r.line) for r in read_quarantine(spark, quarantine).collect()] == [("in/b.csv", "short")]
+
+
 def test_huge_amounts_count_as_unknown(spark):
     rows = spark.createDataFrame([(1e22,), (-1e22,), (12.345,), (None,)], "amount double")
     assert [r[0] for r in rows.select(to_cents(rows.amount)).collect()] == [None, None, 1235, None]

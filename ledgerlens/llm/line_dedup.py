@@ -118,14 +118,16 @@ def dedup_lines(documents: DataFrame, batches: int = 4, min_chars: int = MIN_CHA
     ends = sorted(set(ends or []))
     runs = LineRuns(documents.sparkSession)
     gone = []
-    for low, high in zip([None, *ends], [*ends, None], strict=True):
-        batch = hashed
-        if low is not None:
-            batch = batch.where(F.col("doc") > low)
-        if high is not None:
-            batch = batch.where(F.col("doc") <= high)
-        gone.append(repeated_lines(batch, runs))
-    runs.drop()
+    try:
+        for low, high in zip([None, *ends], [*ends, None], strict=True):
+            batch = hashed
+            if low is not None:
+                batch = batch.where(F.col("doc") > low)
+            if high is not None:
+                batch = batch.where(F.col("doc") <= high)
+            gone.append(repeated_lines(batch, runs))
+    finally:
+        runs.drop()
 
     dropped = reduce(DataFrame.unionByName, gone).groupBy("doc", "body").agg(F.collect_set("at").alias("gone"))
     rows = documents.select(F.struct(*documents.columns).alias("row"), doc.alias("doc"), body.alias("body"))
@@ -146,8 +148,9 @@ def without_repeated_lines(documents: DataFrame, batches: int = 4, min_chars: in
 
     Documents that lose all their lines go.
     """
-    left = dedup_lines(documents, batches, min_chars)
+    left = dedup_lines(documents.withColumnRenamed("lines", "own lines"), batches, min_chars)
     left = left.where("lines.n_dropped = 0 or lines.n_dropped < lines.n_lines").drop("lines")
+    left = left.withColumnRenamed("own lines", "lines")
     if "n_chars" in documents.columns:
         kind = documents.schema["n_chars"].dataType
         left = left.withColumn("n_chars", F.char_length("text").cast(kind))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 SPACE = r"[\x20\x09-\x0D]"
 WINDOW = 5
 
-#: Frequent function words of English, German, French and Spanish.
+#: Languages (of the column ``lang``) whose frequent function words are listed below.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "the be to of and that have with in is it for on was as at a "
     "der die das und in zu den ist von mit für auf ein eine "
@@ -20,7 +21,8 @@ STOP_WORDS = (
 class Rule(NamedTuple):
     """Keep a document only if ``low <= metric <= high``; an open end is None.
 
-    Texts of fewer than ``from_words`` words are exempt, as ratios say little about them.
+    Texts of fewer than ``from_words`` words are exempt, as ratios say little about them. With
+    ``languages``, so are documents in other languages and those whose language is not known.
     """
 
     name: str
@@ -28,6 +30,7 @@ class Rule(NamedTuple):
     low: float | None = None
     high: float | None = None
     from_words: int = 0
+    languages: tuple[str, ...] = ()
 
 
 #: Documents that have too few words or too much repeated wording, whatever else they are.
@@ -40,7 +43,7 @@ BASE_RULES = (
 RULES = (
     Rule("word_length", "mean_word_chars", low=2, high=15),
     Rule("symbols", "symbols_per_word", high=0.25),
-    Rule("stop_words", "stop_word_share", low=0.02, from_words=30),
+    Rule("stop_words", "stop_word_share", low=0.02, from_words=30, languages=STOP_WORD_LANGUAGES),
     Rule("repeated_lines", "dup_line_share", high=0.5),
 )
 
@@ -66,9 +69,10 @@ def _repeated_words(windows: str, width: int) -> str:
 def quality_metrics(documents: DataFrame, text_col: str = "text") -> DataFrame:
     """Add one column per metric to ``documents``; a null text counts as an empty one.
 
-    The columns are collected in the struct ``quality``, so none of the table's own
-    columns can clash: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and
-    the ratios that the rules bound (0 where their denominator is 0).
+    The columns are collected in the struct ``quality``, which replaces a column of that name:
+    n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, the ratios that the rules
+    bound (0 where their denominator is 0), and ``language``, the first part of the column
+    ``lang`` in lower case (``en`` for ``en-GB``), null if there is no such column.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     stop = ", ".join(f"'{w}'" for w in sorted(set(STOP_WORDS)))
@@ -110,7 +114,8 @@ def quality_metrics(documents: DataFrame, text_col: str = "text") -> DataFrame:
         ),
     )
     percent = F.when(q("n_words") > 0, q("n_repeat_words") * 100 / q("n_words")).otherwise(F.lit(0.0))
-    return repeats.withColumn("quality", F.col("quality").withField("repeat_percent", percent))
+    language = F.lower(F.split("lang", "[-_]")[0]) if "lang" in documents.columns else F.lit(None).cast("string")
+    return repeats.withColumn("quality", F.col("quality").withField("repeat_percent", percent).withField("language", language))
 
 
 def failed(rules: tuple[Rule, ...]) -> Column:
@@ -120,7 +125,10 @@ def failed(rules: tuple[Rule, ...]) -> Column:
         value = F.col(f"quality.{rule.metric}")
         low = value < rule.low if rule.low is not None else F.lit(False)
         high = value > rule.high if rule.high is not None else F.lit(False)
-        broken.append(F.when((low | high) & (F.col("quality.n_words") >= rule.from_words), F.lit(rule.name)))
+        applies = F.col("quality.n_words") >= rule.from_words
+        if rule.languages:
+            applies &= F.col("quality.language").isin(*rule.languages)
+        broken.append(F.when((low | high) & applies, F.lit(rule.name)))
     return F.array_compact(F.array(*broken))
 
 
@@ -137,7 +145,8 @@ def quality_report(documents: DataFrame, rules: tuple[Rule, ...] = RULES, text_c
 
 def keep_good_documents(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``documents`` that break no rule, with their own columns only."""
-    scored = quality_report(documents.select(F.struct(*documents.columns).alias("row"), "text"), rules)
+    judged = [c for c in ("text", "lang") if c in documents.columns]
+    scored = quality_report(documents.select(F.struct(*documents.columns).alias("row"), *judged), rules)
     good = (F.size("failed_base") == 0) & (F.size("failed_rules") == 0)
     # The id is never negative. As it is not deterministic, the optimizer leaves the filter above the
     # metrics instead of copying their whole computation into it at every mention.

@@ -28,7 +28,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
-    report = quality.quality_report(_documents(spark, folder).select("doc_id", "text"))
+    report = quality.quality_report(_documents(spark, folder).select("doc_id", "text", "lang"))
     base_failed = F.size("failed_base") > 0
     return report.select(
         "doc_id",

@@ -1,7 +1,7 @@
 """Line deduplication against levelled, sorted runs of line hashes.
 
 The hashes of all lines seen so far lie in a few runs: tables bucketed and sorted by
-hash, so a new batch is merge-joined with them without shuffling or sorting them again.
+hash, so a new batch is merge-joined with them without shuffling them again.
 Each batch keeps the lines that no run holds, then becomes a run of its own; when a
 level has ``fanout`` runs they are merged into one run of the next level, so the number
 of runs a batch must look into grows only with the logarithm of the number of batches.
@@ -40,8 +40,8 @@ class LineRuns:
 
     def _write(self, hashes: DataFrame) -> str:
         name = f"line_run_{uuid.uuid4().hex}"
-        placed = hashes.select("key", "check").repartition(self.buckets, "key")
-        placed.write.bucketBy(self.buckets, "key").sortBy("key").saveAsTable(name)
+        placed = hashes.select("key", "check").repartition(self.buckets, "key", "check")
+        placed.write.bucketBy(self.buckets, "key", "check").sortBy("key", "check").saveAsTable(name)
         return name
 
     def seen(self) -> DataFrame | None:

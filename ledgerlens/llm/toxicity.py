@@ -6,10 +6,10 @@ toxic documents use far more often than the others, so it also covers inflected
 """
 
 import math
+import re
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -40,24 +40,32 @@ LOOK_ALIKES = {
 }
 
 
-@lru_cache
-def _folds() -> dict[int, str]:
-    """What each character folds to: itself without accent, its look-alike, or a blank."""
-    table = {}
-    for code in range(0x250):
-        char = chr(code).lower()[0]
-        plain = unicodedata.normalize("NFKD", char)[0]
-        table[code] = plain if plain.isalpha() else " "
-    for mark in range(0x300, 0x370):
-        table[mark] = ""
-    for char, plain in LOOK_ALIKES.items():
-        table[ord(char)] = table[ord(char.upper())] = plain
-    return table
+class _Folds(dict):
+    """What each character folds to: itself without accent or width, its look-alike, or a blank."""
+
+    def __missing__(self, code: int) -> str:
+        char = chr(code)
+        plain = unicodedata.normalize("NFKD", char)[0].lower()[0]
+        if unicodedata.combining(char) or unicodedata.category(char) == "Cf":
+            plain = ""
+        elif plain in LOOK_ALIKES:
+            plain = LOOK_ALIKES[plain]
+        elif not plain.isalpha():
+            plain = " "
+        self[code] = plain
+        return plain
+
+
+_FOLDS = _Folds()
+#: Single letters with one sign between each two of them, as in ``w.o.r.d``.
+_SPELLED = re.compile(r"(?<![^\W_])[^\W_](?:[.*_-][^\W_]){2,}(?![^\W_])")
+_SIGNS = str.maketrans("", "", ".*_-")
 
 
 def fold(text: str) -> str:
-    """Lower-case letters with single disguises undone; other ASCII characters become blanks."""
-    return f" {text.translate(_folds())} "
+    """Lower-case letters with single disguises undone; signs and digits that stand for no letter become blanks."""
+    joined = _SPELLED.sub(lambda found: found[0].translate(_SIGNS), text)
+    return f" {joined.translate(_FOLDS)} "
 
 
 def entries_of(folded: str) -> set[str]:
@@ -118,10 +126,10 @@ def fit(
 ) -> ToxicityModel:
     """Learn a model from ``documents`` and ``labels`` (doc_id, toxic 0 or 1), on ``rows`` labels at most.
 
-    The labels taken are those whose doc_id has the smallest hashes. Null labels are left out;
+    The labels taken are those whose doc_id has the smallest hashes. Labels other than 0 and 1 are left out;
     without any toxic document every score is 0.
     """
-    taken = labelled_sample(labels.where("toxic is not null"), rows)
+    taken = labelled_sample(labels.where("toxic in (0, 1)"), rows)
     known = documents.select("doc_id", "text").join(F.broadcast(taken), "doc_id")
     known = known.select(F.col("toxic").cast("int").alias("toxic"), "text").repartition(F.xxhash64("text")).persist()
     sizes = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}

@@ -11,7 +11,7 @@ first document, and only buckets that this leaves in several components are comp
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -70,11 +70,8 @@ def signatures(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     highs, parts = size_bands(percent, 1 << max(size, 1024).bit_length())
     band = int(np.searchsorted(highs, size))
     found = []
-    for lower, most in ((band, size * (100 - percent) // percent), (band - 1, 0)):
-        if lower < 0:
-            continue
-        if lower < band:
-            most = (highs[lower] + size) * (100 - percent) // (100 + percent)
+    for lower in range(max(band - 1, 0), band + 1):
+        most = (highs[lower] + size) * (100 - percent) // (100 + percent)  # differences from a linked set of that band
         place = ((shingles >> np.uint64(32)) * np.uint64(parts[lower])) >> np.uint64(32)
         starts = np.concatenate(([0], np.flatnonzero(np.diff(place)) + 1))[: most + 2]
         values = mix(shingles + np.uint64(lower + 1))
@@ -152,11 +149,21 @@ def _signature_rows(percent: int, width: int):
     return rows
 
 
-SET_COLUMNS = ["doc", "body", "fine", "finer", "shingles"]
+def _longs(values) -> pa.Array:
+    return pa.array(values, pa.list_(pa.int64()))
 
 
-def _set_rows(width: int):
-    """A mapInArrow function from (doc, text) to the document's set, its hash and fine sketches."""
+def _whole_sets(sets: list[np.ndarray]) -> dict[str, pa.Array]:
+    return {"shingles": _longs([s.view(np.int64) for s in sets])}
+
+
+def _set_sketches(sets: list[np.ndarray]) -> dict[str, pa.Array]:
+    fine, finer = zip(*map(fine_sketches, sets), strict=True)
+    return {"size": pa.array([len(s) for s in sets], pa.int64()), "fine": _longs(fine), "finer": _longs(finer)}
+
+
+def _set_rows(width: int, describe: Callable[[list[np.ndarray]], dict[str, pa.Array]]):
+    """A mapInArrow function from (doc, text) to the document, the hash of its set, and what ``describe`` says of the set."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,9 +171,7 @@ def _set_rows(width: int):
                 part = batch.slice(at, 256)
                 sets = [shingle_set(t, width) for t in part.column(1).cast(pa.binary()).to_pylist()]
                 hashes = np.array([_set_hash(s) for s in sets], dtype=np.uint64).view(np.int64)
-                shingles = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
-                fine = [pa.array(f, pa.list_(pa.int64())) for f in zip(*map(fine_sketches, sets), strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(hashes), *fine, shingles], names=SET_COLUMNS)
+                yield pa.RecordBatch.from_pydict({"doc": part.column(0), "body": pa.array(hashes), **describe(sets)})
 
     return rows
 
@@ -236,17 +241,24 @@ class NearDuplicates:
         same = F.when(F.col("one.size") > 0, F.col("one.leader")).otherwise(F.col("doc"))
         return rows.select("doc", F.col("one.slot").alias("body"), F.col("one.size").alias("size"), "one.bits", same.alias("same"))
 
-    def verified(self, pairs: DataFrame) -> DataFrame:
-        """The ``pairs`` (a, b) of documents whose similarity is high enough, by their whole sets."""
+    def described(self, pairs: DataFrame, sets: DataFrame, describe: Callable, schema: str) -> DataFrame:
+        """What ``describe`` says of the set of each document in ``pairs``, computed anew from its text."""
+        needed = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+        found = self.texts.join(needed, "doc", "left_semi").mapInArrow(_set_rows(self.width, describe), f"doc long, body long, {schema}")
+        return found.join(sets.select("doc", "body"), ["doc", "body"], "left_semi").drop("body").dropDuplicates(["doc"])
+
+    def verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """The ``pairs`` (a, b) of documents whose similarity is high enough, by their whole sets.
+
+        Sketches as long as the sets go first, so that whole sets are sent only for pairs that are nearly
+        always links.
+        """
         pairs = stage(pairs.distinct(), "near_duplicates")
-        needed = pairs.select(F.col("a").alias("doc")).unionByName(pairs.select(F.col("b").alias("doc"))).distinct()
-        texts = self.texts.join(needed, "doc", "left_semi")
-        found = texts.mapInArrow(_set_rows(self.width), "doc long, body long, fine array<long>, finer array<long>, shingles array<long>")
-        found = found.join(self.sets().select("doc", "body"), ["doc", "body"], "left_semi").dropDuplicates(["doc"])
-        found = stage(found.withColumn("size", F.size("shingles")), "near_duplicates")
-        pairs = stage(self.plausible(pairs, found), "near_duplicates")
-        a = found.select(F.col("doc").alias("a"), F.col("shingles").alias("left"))
-        b = found.select(F.col("doc").alias("b"), F.col("shingles").alias("right"))
+        sketches = self.described(pairs, sets, _set_sketches, "size long, fine array<long>, finer array<long>")
+        pairs = stage(self.plausible(pairs, sketches), "near_duplicates")
+        whole = self.described(pairs, sets, _whole_sets, "shingles array<long>")
+        a = whole.select(F.col("doc").alias("a"), F.col("shingles").alias("left"))
+        b = whole.select(F.col("doc").alias("b"), F.col("shingles").alias("right"))
         common = F.size(F.array_intersect("left", "right"))
         union = F.size("left") + F.size("right") - common
         return stage(pairs.join(a, "a").join(b, "b").where(100 * common >= self.percent * union).select("a", "b"), "near_duplicates")
@@ -271,7 +283,7 @@ class NearDuplicates:
         small, large = F.least("a.size", "b.size"), F.greatest("a.size", "b.size")
         ends = ends.where((F.col("a.same") != F.col("b.same")) & (self.percent * large <= 100 * small))
         ends = ends.where(_differing("a.bits", "b.bits") * (100 + self.percent) <= (small + large) * (100 - self.percent))
-        return self.verified(ends.select(F.greatest("a.same", "b.same").alias("a"), F.least("a.same", "b.same").alias("b")))
+        return self.verified(ends.select(F.greatest("a.same", "b.same").alias("a"), F.least("a.same", "b.same").alias("b")), sets)
 
     def other_links(self, sets: DataFrame, components: DataFrame) -> DataFrame:
         """Links inside buckets that the first links leave in several components."""
@@ -285,7 +297,7 @@ class NearDuplicates:
         members = open_rows.select("sig", "doc").unionByName(open_rows.select("sig", F.col("leader").alias("doc")))
         members = members.join(known, "doc").select("sig", F.col("same").alias("doc"), "component", "size", "bits")
         members = members.dropDuplicates(["sig", "doc"]).repartition("sig").sortWithinPartitions("sig")
-        return self.verified(members.mapInArrow(_bucket_pairs(self.percent), "a long, b long"))
+        return self.verified(members.mapInArrow(_bucket_pairs(self.percent), "a long, b long"), sets)
 
     def groups(self) -> DataFrame:
         sets = stage(self.sets(), "near_duplicates")

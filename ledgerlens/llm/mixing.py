@@ -8,6 +8,7 @@ step is one small aggregation and nothing per document travels.
 """
 
 import math
+import warnings
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -120,7 +121,8 @@ def mixing_rates(
 
     ``targets`` gives each domain's share of ``total_words`` (all words of the documents by
     default). No rate is over ``max_rate``. Where the targets can't all be met, the rates come as
-    near as such rates can. Equal rows of ``documents`` give one row.
+    near as such rates can; a warning says if they had not settled when the steps ran out. Equal rows
+    of ``documents`` give one row.
 
     With ``keep``, every document that is in that domain at least as likely as in any other has
     rate 1. The total then follows from the words of that domain in these documents, and the other
@@ -151,6 +153,9 @@ def mixing_rates(
             break
         residuals.append(off)
         last = got
+    else:
+        if mass[0]:
+            warnings.warn(f"rates still move after {STEPS} steps; largest miss of a target: {error:.2%} of all words", stacklevel=2)
     columns = [F.col("member")[k].alias(f"in_{d}") for k, d in enumerate(domains)]
     return members.select("doc_id", "body", "n_words", *columns, F.when(kept, 1.0).otherwise(_rate(residuals, max_rate)).alias("rate"))
 

@@ -11,6 +11,7 @@ import uuid
 from ledgerlens.schemas import CSV_LINES_SCHEMA
 from ledgerlens.session import shared_folder
 from ledgerlens.streaming import jobs
+from ledgerlens.streaming.keyed_tables import TableSet
 from tests.builders import invoices, line_items
 
 
@@ -122,3 +123,14 @@ def test_late_invoice_removes_missing_month_alerts(spark):
     _deliver(invoices(spark, [("late", "M", "2020-05-20", 1.0, None, t2)]), f"{folder}/invoices")
     _run_upkeep(spark, folder, ("missing_monthly_invoice_alerts",))
     assert jobs.read_output(spark, f"{folder}/tables", "missing_monthly_invoice_alerts").count() == 0
+
+
+def test_the_rules_of_the_feed_share_one_table_of_vendor_days(spark, monkeypatch):
+    held, hold = [], TableSet.hold
+    monkeypatch.setattr(TableSet, "hold", lambda self, name, rows: held.append(name) or hold(self, name, rows))
+    folder = _folder(spark)
+    t1 = dt.datetime(2020, 5, 2)
+    _deliver(invoices(spark, [("a", "V", "2020-01-01", 1.0, None, t1), ("b", "V", "2020-05-01", 1.0, None, t1)]), f"{folder}/invoices")
+    _run_upkeep(spark, folder, ("alert_feed",))
+    assert held == ["days"]
+    assert [r["invoice_id"] for r in jobs.read_output(spark, f"{folder}/tables", "alert_feed").collect()] == ["b"]

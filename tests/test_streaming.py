@@ -8,9 +8,9 @@ processed.
 import datetime as dt
 import uuid
 
-from ledgerlens.schemas import CSV_LINES_SCHEMA
+from ledgerlens.schemas import CSV_LINES_SCHEMA, LINE_ITEM_FEED_SCHEMA
 from ledgerlens.session import shared_folder
-from ledgerlens.streaming import jobs
+from ledgerlens.streaming import billing_checks, jobs
 from ledgerlens.streaming.keyed_tables import TableSet
 from tests.builders import invoices, line_items
 
@@ -134,3 +134,30 @@ def test_the_rules_of_the_feed_share_one_table_of_vendor_days(spark, monkeypatch
     _run_upkeep(spark, folder, ("alert_feed",))
     assert held == ["days"]
     assert [r["invoice_id"] for r in jobs.read_output(spark, f"{folder}/tables", "alert_feed").collect()] == ["b"]
+
+
+def test_a_late_line_alone_is_checked_with_the_lines_of_its_vendor(spark):
+    folder = _folder(spark)
+    t1, t2 = dt.datetime(2020, 5, 2), dt.datetime(2020, 6, 1)
+
+    def check(line_id, start, received):
+        line = ("a", line_id, start, dt.date(2020, 3, 31), 1.0, "item", received)
+        _deliver(spark.createDataFrame([line], LINE_ITEM_FEED_SCHEMA), f"{folder}/lines")
+        query = billing_checks.start_billing_checks(
+            spark,
+            jobs.invoice_stream(spark, f"{folder}/invoices"),
+            jobs.line_item_stream(spark, f"{folder}/lines"),
+            f"{folder}/tables",
+            f"{folder}/checkpoint",
+            buckets=64,
+            available_now=True,
+        )
+        query.awaitTermination()
+        return {(r["check_name"], r["subject_id"]) for r in billing_checks.read_findings(spark, f"{folder}/tables").collect()}
+
+    _deliver(invoices(spark, [("a", "V", "2020-01-01", 1.0, None, t1)]), f"{folder}/invoices")
+    assert check("l1", dt.date(2020, 1, 1), t1) == set()
+    assert check("l2", dt.date(2020, 2, 1), t2) == {("line_item_total_mismatch", "a"), ("overlapping_service_periods", "l2")}
+    # Invoices and lines are kept once each, beside the findings of every check.
+    kept = {table for table, _ in TableSet(spark, f"{folder}/tables").copies}
+    assert kept <= {"invoices", "lines", *billing_checks.CHECKS}
